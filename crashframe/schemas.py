@@ -69,6 +69,15 @@ NYC_RAW_SCHEMA = StructType([StructField(c, StringType(), True) for c in NYC_RAW
 SRB_RAW_COLUMNS = [f"_c{i}" for i in range(9)]
 SRB_RAW_SCHEMA = StructType([StructField(c, StringType(), True) for c in SRB_RAW_COLUMNS])
 
+# Delivered CSV files, one row per physical line.
+FEED_LINES_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType(), True),
+        StructField("line_no", LongType(), True),
+        StructField("line", StringType(), True),
+    ]
+)
+
 # Domain names of the positional national columns.
 SRB_COLUMN_NAMES = {
     "_c0": "id",

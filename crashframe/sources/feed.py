@@ -139,6 +139,17 @@ def accepted_records(parsed: DataFrame, feed: str) -> DataFrame:
     return rows.select(*[F.col("fields")[i].alias(c) for i, c in enumerate(cols)], "file_name", "line_no")
 
 
+def stacked_records(parsed: DataFrame) -> DataFrame:
+    """Accepted records of both feeds in one frame: ``feed``, the 29 city columns,
+    ``_c0`` to ``_c8``, ``file_name, line_no``; the other feed's columns are NULL."""
+    rows = parsed.where(F.col("status") == "accepted")
+    cols = [F.col("feed")]
+    for feed in (NYC, SRB):
+        mine = F.col("feed") == feed
+        cols += [F.when(mine, F.col("fields")[i]).alias(c) for i, c in enumerate(FEEDS[feed]["columns"])]
+    return rows.select(*cols, "file_name", "line_no")
+
+
 def rejected_records(parsed: DataFrame) -> DataFrame:
     """Records set aside for the wrong width: ``feed, file_name, line_no, n_fields, record``."""
     return parsed.where(F.col("status") == "rejected").select("feed", "file_name", "line_no", "n_fields", "record")
