@@ -135,3 +135,4 @@ def nyc_totals_persons_only(raw: DataFrame) -> DataFrame:
     """
     cleaned = clean_nyc(raw, totals=TOTALS_PERSONS)
     return cleaned.select("collision_id", "Total_injuries", "Total_fatalities")
+
