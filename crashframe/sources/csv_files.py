@@ -24,10 +24,15 @@ ROUND_TRIP_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
 }
+# NULL is written as an empty unquoted field and an empty string as "".
+WRITE_OPTIONS = {**ROUND_TRIP_OPTIONS, "nullValue": "", "emptyValue": '""'}
+# The CSV parser hands back an empty unquoted field as its null marker and a
+# quoted "" as an empty string; a marker no text field holds (the NUL
+# character) keeps the two apart, so only unquoted empty fields read as NULL.
+READ_OPTIONS = {**ROUND_TRIP_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def read_csv_header(spark: SparkSession, path: str, sep: str = ",", schema: StructType = NYC_RAW_SCHEMA) -> DataFrame:
@@ -38,7 +43,7 @@ def read_csv_header(spark: SparkSession, path: str, sep: str = ",", schema: Stru
     """
     return (
         spark.read.schema(schema)
-        .options(**ROUND_TRIP_OPTIONS)
+        .options(**READ_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .csv(path, header=True, sep=sep)
@@ -49,7 +54,7 @@ def read_csv_headerless(spark: SparkSession, path: str, sep: str = ",", schema:
     """Read headerless CSV files into positional string columns ``_c0``, ``_c1``, ..."""
     return (
         spark.read.schema(schema)
-        .options(**ROUND_TRIP_OPTIONS)
+        .options(**READ_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .csv(path, header=False, sep=sep)
@@ -76,7 +81,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     runs again. ``mode='overwrite'`` replaces the folder.
     """
     spark = df.sparkSession
-    writer = df.write.options(**ROUND_TRIP_OPTIONS).option("header", "true")
+    writer = df.write.options(**WRITE_OPTIONS).option("header", "true")
     if mode == "overwrite":
         writer.mode("overwrite").csv(path)
         return
@@ -97,7 +102,7 @@ def read_cleaned_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     """Read a cleaned table written by :func:`write_csv` back with its declared types."""
     return (
         spark.read.schema(schema)
-        .options(**ROUND_TRIP_OPTIONS)
+        .options(**READ_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path, header=True)
