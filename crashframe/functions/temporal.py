@@ -61,33 +61,26 @@ def hour_from_time_text(c) -> Column:
 def combine_date_time(d, t) -> Column:
     """Wall-clock ``TIMESTAMP_NTZ`` of a date and exact ``HH:mm`` text.
 
-    NULL when either is NULL or the time is not exactly ``HH:mm``.
+    Midnight of the date plus the hours and minutes as a day-time interval;
+    no time zone takes part. NULL when either is NULL or the time is not
+    exactly ``HH:mm``.
     """
     d, t = _col(d), _col(t)
-    return F.when(
-        t.rlike(HH_MM),
-        F.try_make_timestamp_ntz(
-            F.year(d),
-            F.month(d),
-            F.dayofmonth(d),
-            F.regexp_extract(t, HH_MM, 1).cast("int"),
-            F.regexp_extract(t, HH_MM, 2).cast("int"),
-            F.lit(0),
-        ),
-    )
+    offset = F.make_dt_interval(F.lit(0), F.substring(t, 1, 2).cast("int"), F.substring(t, 4, 2).cast("int"))
+    return F.when(t.rlike(HH_MM), d.cast("timestamp_ntz") + offset)
 
 
 def split_datetime(c) -> tuple[Column, Column]:
-    """Read ``dd.MM.yyyy,HH:mm`` text into ``(crash_date, timestamp)``.
+    """Read ``dd.MM.yyyy,HH:mm`` text into ``(crash_date, time text)``.
 
     Both are NULL unless the whole text has exactly that shape with a real
-    date and a valid time.
+    date and a valid time; :func:`combine_date_time` of the two gives the
+    wall-clock timestamp.
     """
     c = _col(c)
     ok = c.rlike(DAY_FIRST_DATETIME)
-    d = F.when(ok, F.try_to_date(F.regexp_extract(c, DAY_FIRST_DATETIME, 1), "dd.MM.yyyy"))
-    ts = combine_date_time(d, F.regexp_extract(c, DAY_FIRST_DATETIME, 2))
-    return d, F.when(ok, ts)
+    d = F.when(ok, F.try_to_date(F.substring(c, 1, 10), "dd.MM.yyyy"))
+    return d, F.when(d.isNotNull(), F.substring(c, 12, 5))
 
 
 def parse_iso_datetime(c) -> Column:

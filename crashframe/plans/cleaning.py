@@ -81,19 +81,17 @@ def clean_nyc(raw: DataFrame, strict: bool = False, totals: str = TOTALS_ALL_COU
         raise ValueError(f"totals must be {TOTALS_ALL_COUNTS!r} or {TOTALS_PERSONS!r}")
     df = normalize_column_names(raw)
     cleaned = [_nyc_column(c, strict).alias(c) for c in df.columns if c != "zip_code"]
-    timestamp = combine_date_time(parse_date(F.col("crash_date")), pad_time(F.col("crash_time")))
     if totals == TOTALS_PERSONS:
         fatalities = parse_digits(F.col("number_of_persons_killed"), "int")
         injuries = parse_digits(F.col("number_of_persons_injured"), "int")
     else:
         fatalities = row_total([parse_digits(F.col(c), "int") for c in NYC_KILLED_COLUMNS])
         injuries = row_total([parse_digits(F.col(c), "int") for c in NYC_INJURED_COLUMNS])
-    return df.select(
-        *cleaned,
-        timestamp.alias("timestamp"),
-        fatalities.alias("Total_fatalities"),
-        injuries.alias("Total_injuries"),
-    )
+    typed = df.select(*cleaned, fatalities.alias("Total_fatalities"), injuries.alias("Total_injuries"))
+    # A second projection reads the parsed date and padded time, so neither is parsed twice.
+    timestamp = combine_date_time(F.col("crash_date"), F.col("crash_time"))
+    names = [c for c in typed.columns if c not in ("Total_fatalities", "Total_injuries")]
+    return typed.select(*names, timestamp.alias("timestamp"), "Total_fatalities", "Total_injuries")
 
 
 def clean_srb(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -108,7 +106,7 @@ def clean_srb(raw: DataFrame, strict: bool = False) -> DataFrame:
     """
     names = SRB_COLUMN_NAMES
     c3 = F.col("_c3")
-    crash_date, timestamp = split_datetime(c3)
+    crash_date, time_text = split_datetime(c3)
     selected = {
         "id": _checked(parse_digits(F.col("_c0"), "bigint"), F.col("_c0"), "id", strict),
         "policijska_uprava": normalize_name(F.col("_c1")),
@@ -119,12 +117,11 @@ def clean_srb(raw: DataFrame, strict: bool = False) -> DataFrame:
         "damage": F.col("_c6"),
         "broj_vozila": F.col("_c7"),
     }
-    passthrough = [F.col(c) for c in raw.columns if c not in names]
-    return raw.select(
-        *[expr.alias(name) for name, expr in selected.items()],
-        F.when(crash_date.isNotNull(), timestamp).alias("timestamp"),
-        *passthrough,
-    )
+    passthrough = [c for c in raw.columns if c not in names]
+    typed = raw.select(*[expr.alias(name) for name, expr in selected.items()], time_text.alias("_time"), *passthrough)
+    # A second projection reads the parsed date, so the date text is parsed once.
+    timestamp = combine_date_time(F.col("crash_date"), F.col("_time"))
+    return typed.select(*selected, timestamp.alias("timestamp"), *passthrough)
 
 
 def nyc_totals_persons_only(raw: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ profile aggregation is a single shuffle that Spark reuses across branches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashframe.functions import day_name, hour_of_hh_mm
@@ -163,50 +163,133 @@ def check_involvement_extremes(spark: SparkSession, tables_dir: str) -> DataFram
     return involvement_extremes(load_profiles(spark, tables_dir)[1])
 
 
-def hypothesis_report(nyc_profile_df: DataFrame, srb_profile_df: DataFrame) -> DataFrame:
-    """All eight claims as ``hypothesis, region, observed, holds``: 11 rows.
+def _figures(nyc: DataFrame, srb: DataFrame) -> DataFrame:
+    """Lift and ratio claims (H1, H2, H3, H7) from one conditional aggregation per profile."""
 
-    Ratios and lifts are written rounded half up with four decimals; rank
-    checks give the observed keys; H8 gives the top and bottom kinds joined
-    by ``;`` and holds only when both ends hold.
-    """
+    def total(cond) -> F.Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("double")
 
-    def figure(df: DataFrame, h: str, region: str, value: str) -> DataFrame:
-        return df.select(F.lit(h).alias("hypothesis"), F.lit(region).alias("region"),
-                         format_figure(F.col(value)).alias("observed"), "holds")
+    day = F.col("day_name")
 
-    def ranked(df: DataFrame, h: str, region: str) -> DataFrame:
-        return df.select(F.lit(h).alias("hypothesis"), F.lit(region).alias("region"), "observed", "holds")
+    def lift(month: int) -> F.Column:
+        dated = total(F.col("month").isNotNull())
+        return F.when(dated > 0, total(F.col("month") == month) * 12 / dated)
 
-    nyc, srb = nyc_profile_df, srb_profile_df
-    ends = involvement_extremes(srb)
+    def ratio(a, b) -> F.Column:
+        return F.when(total(b) > 0, total(a) / total(b))
+
+    def item(h: str, region: str, value: F.Column, threshold: float, inclusive: bool) -> F.Column:
+        holds = value >= threshold if inclusive else value > threshold
+        return F.struct(F.lit(h).alias("hypothesis"), F.lit(region).alias("region"),
+                        format_figure(value).alias("observed"), holds.alias("holds"))
+
+    working, weekend = day.isin(*WORKING_DAYS), day.isin(*WEEKEND_DAYS)
+    nyc_rows = nyc.agg(F.array(
+        item("H1", NYC, lift(7), 1.0, False),
+        item("H3", NYC, ratio(working, weekend), 1.0, False),
+    ).alias("rows"))
+    damage = F.col("damage")
+    srb_rows = srb.agg(F.array(
+        item("H2", SRB, lift(12), 1.0, False),
+        item("H3", SRB, ratio(working, weekend), 1.0, False),
+        item("H7", SRB, ratio(damage == SRB_INJURED, damage == SRB_DAMAGE_ONLY), 2.0, True),
+    ).alias("rows"))
+    return nyc_rows.unionByName(srb_rows).select(F.inline("rows"))
 
-    def at(end: str, col: str):
-        return F.max(F.when(F.col("end") == end, F.col(col)))
 
-    h8 = ends.agg(
-        F.lit("H8").alias("hypothesis"),
-        F.lit(SRB).alias("region"),
-        F.concat(at("top", "observed"), F.lit(";"), at("bottom", "observed")).alias("observed"),
-        both_hold(at("top", "holds"), at("bottom", "holds")).alias("holds"),
+# Rank claims: (hypothesis, end, k, expected keys as text).
+_RANK_CLAIMS = {
+    ("H4", "top"): (1, NYC_ALCOHOL_OR_DRUG_FACTORS),
+    ("H5", "top"): (1, [str(h) for h in LATE_EVENING_HOURS]),
+    ("H6", "top"): (2, WEEKEND_DAYS),
+    ("H8", "top"): (1, [SRB_TWO_OR_MORE_VEHICLES]),
+    ("H8", "bottom"): (1, [SRB_PARKED_VEHICLE]),
+}
+
+
+def _ranked_claims(spark: SparkSession, nyc: DataFrame, srb: DataFrame) -> DataFrame:
+    """Rank claims (H4, H5, H6, H8) from one grouped count over both exploded profiles.
+
+    Each profile row is exploded into one item per claim it feeds, so a single
+    shuffle counts every claim's keys, a single window ranks them and a single
+    aggregation gathers the observed keys.
+    """
+
+    def claim(h: str, end: str, key: F.Column, sort_key: F.Column) -> F.Column:
+        return F.struct(F.lit(h).alias("hypothesis"), F.lit(end).alias("end"),
+                        key.alias("key"), sort_key.alias("sort_key"))
+
+    hour_text = F.col("hour").cast("string")
+    hour_sort = F.lpad(hour_text, 2, "0")
+    nyc_claims = F.array(
+        claim("H4", "top", F.col("factor"), F.col("factor")),
+        claim("H5", "top", hour_text, hour_sort),
+        claim("H6", "top", F.col("day_name"), F.col("day_name")),
+    )
+    kind = F.col("broj_vozila")
+    srb_claims = F.array(
+        claim("H5", "top", hour_text, hour_sort),
+        claim("H6", "top", F.col("day_name"), F.col("day_name")),
+        claim("H8", "top", kind, kind),
+        claim("H8", "bottom", kind, kind),
     )
-    parts = [
-        figure(month_lift(nyc, 7), "H1", NYC, "lift"),
-        figure(month_lift(srb, 12), "H2", SRB, "lift"),
-        figure(weekday_ratio(nyc), "H3", NYC, "ratio"),
-        figure(weekday_ratio(srb), "H3", SRB, "ratio"),
-        ranked(top_factor(nyc), "H4", NYC),
-        ranked(peak_hour(nyc), "H5", NYC),
-        ranked(peak_hour(srb), "H5", SRB),
-        ranked(top_days(nyc), "H6", NYC),
-        ranked(top_days(srb), "H6", SRB),
-        figure(injury_ratio(srb), "H7", SRB, "ratio"),
-        h8,
+    items = nyc.select(F.lit(NYC).alias("region"), "n", F.explode(nyc_claims).alias("c")).unionByName(
+        srb.select(F.lit(SRB).alias("region"), "n", F.explode(srb_claims).alias("c"))
+    ).select("region", "n", "c.*").where(F.col("key").isNotNull())
+    counts = items.groupBy("hypothesis", "end", "region", "key", "sort_key").agg(F.sum("n").alias("n"))
+
+    k = F.lit(1)
+    expected = F.array().cast("array<string>")
+    for (h, end), (rank_k, keys) in _RANK_CLAIMS.items():
+        here = (F.col("hypothesis") == h) & (F.col("end") == end)
+        k = F.when(here, F.lit(rank_k)).otherwise(k)
+        expected = F.when(here, F.array(*[F.lit(x) for x in keys])).otherwise(expected)
+    order = F.when(F.col("end") == "top", -F.col("n")).otherwise(F.col("n"))
+    rank = F.rank().over(Window.partitionBy("hypothesis", "end", "region").orderBy(order))
+    observed = (
+        counts.withColumn("_rank", rank)
+        .where(F.col("_rank") <= k)
+        .groupBy("hypothesis", "end", "region")
+        .agg(F.array_sort(F.collect_list(F.struct("sort_key", "key"))).alias("keys"))
+        .select(
+            "hypothesis", "end", "region",
+            F.array_join(F.col("keys.key"), ",").alias("observed"),
+            F.forall("keys", lambda x: F.array_contains(expected, x["key"])).alias("holds"),
+        )
+    )
+    # Every claim and region gets a row, with NULLs where there is no data.
+    expected_rows = [
+        ("H4", "top", NYC), ("H5", "top", NYC), ("H5", "top", SRB), ("H6", "top", NYC), ("H6", "top", SRB),
+        ("H8", "top", SRB), ("H8", "bottom", SRB),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    skeleton = spark.createDataFrame(expected_rows, "hypothesis string, end string, region string")
+    claims = skeleton.join(observed, ["hypothesis", "end", "region"], "left")
+
+    def at(end: str, col: str) -> F.Column:
+        return F.max(F.when(F.col("end") == end, F.col(col)))
+
+    return claims.groupBy("hypothesis", "region").agg(
+        F.when(F.count_if(F.col("end") == "bottom") == 0, at("top", "observed"))
+        .otherwise(F.concat(at("top", "observed"), F.lit(";"), at("bottom", "observed"))).alias("observed"),
+        F.when(F.count_if(F.col("end") == "bottom") == 0, at("top", "holds"))
+        .otherwise(both_hold(at("top", "holds"), at("bottom", "holds"))).alias("holds"),
+    )
+
+
+def hypothesis_report(nyc_profile_df: DataFrame, srb_profile_df: DataFrame) -> DataFrame:
+    """All eight claims as ``hypothesis, region, observed, holds``: 11 rows.
+
+    Ratios and lifts are written rounded half up with four decimals; rank
+    checks give the observed keys (ties included, sorted); H8 gives the top
+    and bottom kinds joined by ``;`` and holds only when both ends hold.
+    Everything is computed from the two small profiles: one aggregation per
+    profile for the figures and one counting, ranking and gathering pipeline
+    for all rank claims.
+    """
+    spark = nyc_profile_df.sparkSession
+    return _figures(nyc_profile_df, srb_profile_df).unionByName(
+        _ranked_claims(spark, nyc_profile_df, srb_profile_df)
+    )
 
 
 def hypothesis_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

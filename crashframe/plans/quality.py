@@ -44,7 +44,7 @@ def srb_bad_rows(raw: DataFrame) -> DataFrame:
     """National rows with unreadable fields: ``id`` (raw ``_c0`` text) and ``bad_columns``."""
     readers = {
         "_c0": parse_digits(F.col("_c0"), "bigint"),
-        "_c3": split_datetime(F.col("_c3"))[1],
+        "_c3": split_datetime(F.col("_c3"))[0],
         "_c4": parse_decimal(F.col("_c4")),
         "_c5": parse_decimal(F.col("_c5")),
     }

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashframe.functions import (
+    combine_date_time,
     day_name,
     day_of_year,
     day_period_index,
@@ -78,7 +79,8 @@ def test_split_datetime_keeps_wall_clock(spark, zone):
     try:
         df = one_column(spark, ["14.03.2021,02:30", "31.12.2022,23:59", "33.01.2022,10:00", "7.1.2023,7:05",
                                 "2022-01-05,04:00", "05.01.2022", None])
-        d, ts = split_datetime(F.col("v"))
+        d, t = split_datetime(F.col("v"))
+        ts = combine_date_time(d, t)
         rows = df.select(d.alias("d"), ts.alias("ts"), F.hour(ts).alias("h")).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
