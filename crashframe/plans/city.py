@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashframe.functions import floor_hundredths, is_decimal_text, is_zero_decimal
@@ -150,3 +150,28 @@ def nyc_hotspot_cells(spark: SparkSession, tables_dir: str, k: int = 20) -> Data
     counts = cells.groupBy("lat_cell", "lon_cell").agg(F.count(F.lit(1)).alias("n"))
     ranked = top_k(counts, ["lat_cell", "lon_cell"], k=k)
     return ranked.select("lat_cell", "lon_cell", "n", F.col("position").cast("int"))
+
+
+def vehicle_type_key(c) -> Column:
+    """A vehicle type folded for counting: white space collapsed and trimmed, upper case."""
+    return F.upper(F.trim(F.regexp_replace(c, r"(?U)[\s\x1c-\x1f]+", " ")))
+
+
+def nyc_vehicle_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of all city crashes per first-vehicle type, spelling variants folded together.
+
+    ``Sedan``, ``SEDAN`` and ``Sedan `` count as ``SEDAN``; a missing type is ``'-'``.
+    """
+    cleaned = load_clean_nyc(spark, tables_dir)
+    out = share_of_all_rows(cleaned, vehicle_type_key(F.col("vehicle_type_code_1")), "vehicle_type")
+    return out.select("vehicle_type", "n", "pct")
+
+
+def nyc_casualties_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes, injuries and fatalities per cleaned borough (``'-'`` for unknown); NULL totals skipped."""
+    cleaned = load_clean_nyc(spark, tables_dir)
+    return cleaned.groupBy("borough").agg(
+        F.count(F.lit(1)).alias("crashes"),
+        F.coalesce(F.sum("Total_injuries"), F.lit(0)).cast("bigint").alias("injuries"),
+        F.coalesce(F.sum("Total_fatalities"), F.lit(0)).cast("bigint").alias("fatalities"),
+    )

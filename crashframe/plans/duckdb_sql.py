@@ -449,3 +449,21 @@ srb AS (
 SELECT 'nyc' AS region, crash_id, sum(c) AS copies, count(*) AS versions FROM nyc GROUP BY crash_id HAVING sum(c) > 1
 UNION ALL
 SELECT 'srb', crash_id, sum(c), count(*) FROM srb GROUP BY crash_id HAVING sum(c) > 1"""
+
+# Further reports.
+NYC_VEHICLE_TYPES_SQL = f"""{_WITH_CLEAN},
+counts AS (
+  SELECT upper(trim(regexp_replace(vehicle_type_code_1, '[\\s\\x1c-\\x1f]+', ' ', 'g'))) AS vehicle_type, count(*) AS n
+  FROM clean_nyc GROUP BY 1
+)
+SELECT vehicle_type, n, CAST(n AS DOUBLE) * 100 / sum(n) OVER () AS pct FROM counts"""
+
+NYC_CASUALTIES_BY_BOROUGH_SQL = f"""{_WITH_CLEAN}
+SELECT borough, count(*) AS crashes, coalesce(sum(Total_injuries), 0) AS injuries,
+  coalesce(sum(Total_fatalities), 0) AS fatalities
+FROM clean_nyc GROUP BY borough"""
+
+SRB_CRASHES_BY_DIRECTORATE_SQL = f"""{_WITH_CLEAN},
+counts AS (SELECT policijska_uprava, count(*) AS n FROM clean_srb GROUP BY policijska_uprava)
+SELECT policijska_uprava, n, CAST(n AS DOUBLE) * 100 / sum(n) OVER () AS pct FROM counts
+QUALIFY policijska_uprava IS NOT NULL"""

@@ -19,7 +19,7 @@ profile aggregation is a single shuffle that Spark reuses across branches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashframe.functions import day_name, hour_of_hh_mm
@@ -166,19 +166,19 @@ def check_involvement_extremes(spark: SparkSession, tables_dir: str) -> DataFram
 def _figures(nyc: DataFrame, srb: DataFrame) -> DataFrame:
     """Lift and ratio claims (H1, H2, H3, H7) from one conditional aggregation per profile."""
 
-    def total(cond) -> F.Column:
+    def total(cond) -> Column:
         return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("double")
 
     day = F.col("day_name")
 
-    def lift(month: int) -> F.Column:
+    def lift(month: int) -> Column:
         dated = total(F.col("month").isNotNull())
         return F.when(dated > 0, total(F.col("month") == month) * 12 / dated)
 
-    def ratio(a, b) -> F.Column:
+    def ratio(a, b) -> Column:
         return F.when(total(b) > 0, total(a) / total(b))
 
-    def item(h: str, region: str, value: F.Column, threshold: float, inclusive: bool) -> F.Column:
+    def item(h: str, region: str, value: F.Column, threshold: float, inclusive: bool) -> Column:
         holds = value >= threshold if inclusive else value > threshold
         return F.struct(F.lit(h).alias("hypothesis"), F.lit(region).alias("region"),
                         format_figure(value).alias("observed"), holds.alias("holds"))
@@ -215,7 +215,7 @@ def _ranked_claims(spark: SparkSession, nyc: DataFrame, srb: DataFrame) -> DataF
     aggregation gathers the observed keys.
     """
 
-    def claim(h: str, end: str, key: F.Column, sort_key: F.Column) -> F.Column:
+    def claim(h: str, end: str, key: F.Column, sort_key: F.Column) -> Column:
         return F.struct(F.lit(h).alias("hypothesis"), F.lit(end).alias("end"),
                         key.alias("key"), sort_key.alias("sort_key"))
 
@@ -265,7 +265,7 @@ def _ranked_claims(spark: SparkSession, nyc: DataFrame, srb: DataFrame) -> DataF
     skeleton = spark.createDataFrame(expected_rows, "hypothesis string, end string, region string")
     claims = skeleton.join(observed, ["hypothesis", "end", "region"], "left")
 
-    def at(end: str, col: str) -> F.Column:
+    def at(end: str, col: str) -> Column:
         return F.max(F.when(F.col("end") == end, F.col(col)))
 
     return claims.groupBy("hypothesis", "region").agg(

@@ -63,3 +63,13 @@ def srb_top_municipalities(spark: SparkSession, tables_dir: str, k: int = 10) ->
     counts = cleaned.groupBy("policijska_uprava", "opstina").agg(F.count(F.lit(1)).alias("n"))
     ranked = top_k(counts, ["policijska_uprava", "opstina"], k=k)
     return ranked.select(F.col("position").cast("int"), "policijska_uprava", "opstina", "n")
+
+
+def srb_crashes_by_directorate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of all national crashes per police directorate, names normalized.
+
+    One directorate may hold a third of all rows; the count aggregates
+    partially in every task, so that directorate never gathers in one task.
+    """
+    out = share_of_all_rows(load_clean_srb(spark, tables_dir), "policijska_uprava")
+    return out.select("policijska_uprava", "n", "pct")

@@ -69,6 +69,9 @@ CASES = [
     (stream_clean.stream_clean_nyc, sql.CLEAN_NYC_SQL),
     (stream_clean.stream_clean_srb, sql.CLEAN_SRB_SQL),
     (stream_counts.stream_daily_counts, sql.CRASHES_BY_DATE_SQL),
+    (city.nyc_vehicle_types, sql.NYC_VEHICLE_TYPES_SQL),
+    (city.nyc_casualties_by_borough, sql.NYC_CASUALTIES_BY_BOROUGH_SQL),
+    (national.srb_crashes_by_directorate, sql.SRB_CRASHES_BY_DIRECTORATE_SQL),
 ]
 
 
