@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashframe.functions.text import _col
+from crashframe.functions.text import as_column
 
 
 def row_total(cols) -> Column:
@@ -15,4 +15,4 @@ def row_total(cols) -> Column:
 
     ``try_add`` turns an overflowing sum into NULL instead of failing the job.
     """
-    return reduce(lambda a, b: F.try_add(a, b), [_col(c) for c in cols])
+    return reduce(lambda a, b: F.try_add(a, b), [as_column(c) for c in cols])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashframe.functions.text import _col, pad_time
+from crashframe.functions.text import as_column, pad_time
 
 # Exactly HH:mm with hour 0-23 and minute 0-59.
 HH_MM = r"^([01][0-9]|2[0-3]):([0-5][0-9])$"
@@ -37,19 +37,19 @@ def parse_date(c, fmt: str = "MM/dd/yyyy", pattern: str | None = US_DATE) -> Col
     ``pattern`` pins the exact shape first, so unpadded (``7/4/2021``) or
     over-long years are refused rather than read leniently.
     """
-    c = _col(c)
+    c = as_column(c)
     parsed = F.try_to_date(c, fmt)
     return parsed if pattern is None else F.when(c.rlike(pattern), parsed)
 
 
 def is_hh_mm(c) -> Column:
     """True when the text is exactly ``HH:mm`` with a valid hour and minute."""
-    return _col(c).rlike(HH_MM)
+    return as_column(c).rlike(HH_MM)
 
 
 def hour_of_hh_mm(c) -> Column:
     """Hour 0-23 of text that is exactly ``HH:mm``; NULL for anything else."""
-    t = _col(c)
+    t = as_column(c)
     return F.when(t.rlike(HH_MM), F.regexp_extract(t, HH_MM, 1).cast("int"))
 
 
@@ -65,7 +65,7 @@ def combine_date_time(d, t) -> Column:
     no time zone takes part. NULL when either is NULL or the time is not
     exactly ``HH:mm``.
     """
-    d, t = _col(d), _col(t)
+    d, t = as_column(d), as_column(t)
     offset = F.make_dt_interval(F.lit(0), F.substring(t, 1, 2).cast("int"), F.substring(t, 4, 2).cast("int"))
     return F.when(t.rlike(HH_MM), d.cast("timestamp_ntz") + offset)
 
@@ -77,7 +77,7 @@ def split_datetime(c) -> tuple[Column, Column]:
     date and a valid time; :func:`combine_date_time` of the two gives the
     wall-clock timestamp.
     """
-    c = _col(c)
+    c = as_column(c)
     ok = c.rlike(DAY_FIRST_DATETIME)
     d = F.when(ok, F.try_to_date(F.substring(c, 1, 10), "dd.MM.yyyy"))
     return d, F.when(d.isNotNull(), F.substring(c, 12, 5))
@@ -85,28 +85,28 @@ def split_datetime(c) -> tuple[Column, Column]:
 
 def parse_iso_datetime(c) -> Column:
     """Read ISO date or timestamp text back as a wall-clock ``TIMESTAMP_NTZ``, else NULL."""
-    return _col(c).try_cast("timestamp_ntz")
+    return as_column(c).try_cast("timestamp_ntz")
 
 
 def quarter_of_year(d) -> Column:
-    return F.quarter(_col(d))
+    return F.quarter(as_column(d))
 
 
 def month_of_year(d) -> Column:
-    return F.month(_col(d))
+    return F.month(as_column(d))
 
 
 def iso_week(d) -> Column:
     """ISO-8601 week 1-53 (2022-01-01 lies in week 52)."""
-    return F.weekofyear(_col(d))
+    return F.weekofyear(as_column(d))
 
 
 def day_of_year(d) -> Column:
-    return F.dayofyear(_col(d))
+    return F.dayofyear(as_column(d))
 
 
 def day_of_month(d) -> Column:
-    return F.dayofmonth(_col(d))
+    return F.dayofmonth(as_column(d))
 
 
 def _label(labels: list[str], index: Column) -> Column:
@@ -117,26 +117,26 @@ def _label(labels: list[str], index: Column) -> Column:
 
 def day_name(d) -> Column:
     """Full English weekday name, independent of session zone and locale; NULL for NULL."""
-    return _label(WEEKDAY_NAMES, F.dayofweek(_col(d)))
+    return _label(WEEKDAY_NAMES, F.dayofweek(as_column(d)))
 
 
 def is_weekend(d) -> Column:
     """True on Saturday and Sunday, false Monday to Friday, NULL for a NULL date."""
-    return F.dayofweek(_col(d)).isin(1, 7)
+    return F.dayofweek(as_column(d)).isin(1, 7)
 
 
 def hour_of_day(ts) -> Column:
-    return F.hour(_col(ts))
+    return F.hour(as_column(ts))
 
 
 def day_period_index(hour) -> Column:
     """Four-hour bucket 1-6 of an hour 0-23."""
-    return F.floor(_col(hour) / 4).cast("int") + 1
+    return F.floor(as_column(hour) / 4).cast("int") + 1
 
 
 def day_period_label(index, lang: str = "sr") -> Column:
     """Label of a period bucket from :func:`day_period_index`."""
-    return _label(PERIOD_LABELS[lang], _col(index))
+    return _label(PERIOD_LABELS[lang], as_column(index))
 
 
 def month_day_flag(d) -> Column:
@@ -145,9 +145,9 @@ def month_day_flag(d) -> Column:
     This is what a chart titled working week versus weekend really computed;
     it does not depend on the weekday. :func:`is_weekend` is the real split.
     """
-    return F.when(F.dayofmonth(_col(d)).between(5, 9), F.lit(0.0)).otherwise(F.lit(1.0))
+    return F.when(F.dayofmonth(as_column(d)).between(5, 9), F.lit(0.0)).otherwise(F.lit(1.0))
 
 
 def month_start(d) -> Column:
     """First day of the month of a date."""
-    return F.trunc(_col(d), "month")
+    return F.trunc(as_column(d), "month")

@@ -18,7 +18,8 @@ DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 DIGITS_TEXT = r"^[0-9]+$"
 
 
-def _col(c) -> Column:
+def as_column(c) -> Column:
+    """A column from a name or a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -29,13 +30,13 @@ def normalize_name(c) -> Column:
     space-separated word then gets an upper-case first character and lower
     case for the rest (``ČAČAK  novi`` -> ``Čačak Novi``). NULL stays NULL.
     """
-    collapsed = F.trim(F.regexp_replace(_col(c), _WHITESPACE_RUN, " "))
+    collapsed = F.trim(F.regexp_replace(as_column(c), _WHITESPACE_RUN, " "))
     return F.initcap(collapsed)
 
 
 def pad_time(c) -> Column:
     """Prepend one ``0`` to text shorter than five characters (``9:05`` -> ``09:05``)."""
-    c = _col(c)
+    c = as_column(c)
     return F.when(F.length(c) < 5, F.concat(F.lit("0"), c)).otherwise(c)
 
 
@@ -44,13 +45,13 @@ def parse_digits(c, type_name: str = "int") -> Column:
 
     Values that overflow the type also become NULL.
     """
-    t = F.trim(_col(c))
+    t = F.trim(as_column(c))
     return F.when(t.rlike(DIGITS_TEXT), t.try_cast(type_name))
 
 
 def is_decimal_text(c) -> Column:
     """True when the trimmed text is an optional ``-``, digits, and optionally ``.`` and digits."""
-    return F.trim(_col(c)).rlike(DECIMAL_TEXT)
+    return F.trim(as_column(c)).rlike(DECIMAL_TEXT)
 
 
 def parse_decimal(c, type_name: str = "float") -> Column:
@@ -58,13 +59,13 @@ def parse_decimal(c, type_name: str = "float") -> Column:
 
     A decimal comma (``20,45``) is not read.
     """
-    t = F.trim(_col(c))
+    t = F.trim(as_column(c))
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(type_name))
 
 
 def is_zero_decimal(c) -> Column:
     """True when readable decimal text denotes zero (``0``, ``-0.000``)."""
-    return F.trim(_col(c)).rlike(r"^-?0+(\.0+)?$")
+    return F.trim(as_column(c)).rlike(r"^-?0+(\.0+)?$")
 
 
 def floor_hundredths(c) -> Column:
@@ -73,7 +74,7 @@ def floor_hundredths(c) -> Column:
     No float rounding is involved: ``-73.913151`` gives ``-7392`` and
     ``40.5`` gives ``4050``. Text that is not decimal gives NULL.
     """
-    t = F.trim(_col(c))
+    t = F.trim(as_column(c))
     negative = t.startswith("-")
     whole = F.regexp_extract(t, r"^-?([0-9]+)", 1)
     fraction = F.regexp_extract(t, r"\.([0-9]+)$", 1)
@@ -83,8 +84,3 @@ def floor_hundredths(c) -> Column:
     signed = F.when(negative, -cents - F.when(remainder, 1).otherwise(0)).otherwise(cents)
     return F.when(t.rlike(DECIMAL_TEXT), signed.try_cast("int"))
 
-
-def nonempty_or_null(c) -> Column:
-    """Turn an empty string into NULL, keeping every other value."""
-    c = _col(c)
-    return F.when(c != "", c)

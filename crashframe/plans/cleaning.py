@@ -29,6 +29,7 @@ from crashframe.schemas import (
     NYC_INJURED_COLUMNS,
     NYC_KILLED_COLUMNS,
     NYC_NAME_COLUMNS,
+    NYC_RAW_COLUMNS,
     NYC_VEHICLE_COLUMNS,
     SRB_COLUMN_NAMES,
 )
@@ -75,12 +76,15 @@ def clean_nyc(raw: DataFrame, strict: bool = False, totals: str = TOTALS_ALL_COU
     ``zip_code`` is dropped and ``Total_fatalities`` / ``Total_injuries`` are
     appended: by default the persons column plus the three road-user groups
     (as originally computed, which likely counts people twice), or with
-    ``totals='persons'`` the persons columns alone. Unknown columns pass through.
+    ``totals='persons'`` the persons columns alone. Columns come in the declared
+    order; unknown columns pass through after them.
     """
     if totals not in (TOTALS_ALL_COUNTS, TOTALS_PERSONS):
         raise ValueError(f"totals must be {TOTALS_ALL_COUNTS!r} or {TOTALS_PERSONS!r}")
     df = normalize_column_names(raw)
-    cleaned = [_nyc_column(c, strict).alias(c) for c in df.columns if c != "zip_code"]
+    known = [c for c in NYC_RAW_COLUMNS if c != "zip_code"]
+    extras = [c for c in df.columns if c not in NYC_RAW_COLUMNS]
+    cleaned = [_nyc_column(c, strict).alias(c) for c in known] + [F.col(c) for c in extras]
     if totals == TOTALS_PERSONS:
         fatalities = parse_digits(F.col("number_of_persons_killed"), "int")
         injuries = parse_digits(F.col("number_of_persons_injured"), "int")

@@ -178,7 +178,7 @@ def _figures(nyc: DataFrame, srb: DataFrame) -> DataFrame:
     def ratio(a, b) -> Column:
         return F.when(total(b) > 0, total(a) / total(b))
 
-    def item(h: str, region: str, value: F.Column, threshold: float, inclusive: bool) -> Column:
+    def item(h: str, region: str, value: Column, threshold: float, inclusive: bool) -> Column:
         holds = value >= threshold if inclusive else value > threshold
         return F.struct(F.lit(h).alias("hypothesis"), F.lit(region).alias("region"),
                         format_figure(value).alias("observed"), holds.alias("holds"))
@@ -215,7 +215,7 @@ def _ranked_claims(spark: SparkSession, nyc: DataFrame, srb: DataFrame) -> DataF
     aggregation gathers the observed keys.
     """
 
-    def claim(h: str, end: str, key: F.Column, sort_key: F.Column) -> Column:
+    def claim(h: str, end: str, key: Column, sort_key: Column) -> Column:
         return F.struct(F.lit(h).alias("hypothesis"), F.lit(end).alias("end"),
                         key.alias("key"), sort_key.alias("sort_key"))
 
