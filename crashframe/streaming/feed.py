@@ -3,17 +3,18 @@
 Each arriving batch of delivered lines is parsed with the batch parser of
 :mod:`crashframe.sources.feed` inside ``foreachBatch`` (it needs windows and
 joins, which run on the batch as ordinary Spark jobs). Every delivered file
-must arrive whole within one batch. Per batch, three snapshot parts are
-written under a version named by the batch: all parsed records, the accepted
-records of both feeds, and the quarantined records of the wrong width. A
-replayed batch writes identical parts and readers keep one part per batch, so
-no record is lost or repeated across restarts.
+must arrive whole within one batch. The parsed batch is kept for the two
+writes that follow: the accepted records of both feeds and the quarantined
+records of the wrong width, each a snapshot part under a version named by
+the batch. A replayed batch writes identical parts and readers keep one part
+per batch, so no record is lost or repeated across restarts.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -41,15 +42,17 @@ def start_feed_ingest_stream(
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Start parsing arriving delivered lines into ``output_path``/{records,accepted,quarantine}."""
+    """Start parsing arriving delivered lines into ``output_path``/{accepted,quarantine}."""
     lines = parquet_stream(spark, lines_source, FEED_LINES_SCHEMA, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        stored = write_version(parse_feed(batch), os.path.join(output_path, "records"), version)
-        parsed = batch.sparkSession.read.parquet(stored)
-        write_version(stacked_records(parsed), os.path.join(output_path, "accepted"), version)
-        write_version(rejected_records(parsed), os.path.join(output_path, "quarantine"), version)
+        parsed = parse_feed(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_version(stacked_records(parsed), os.path.join(output_path, "accepted"), version)
+            write_version(rejected_records(parsed), os.path.join(output_path, "quarantine"), version)
+        finally:
+            parsed.unpersist()
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
