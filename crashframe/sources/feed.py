@@ -18,7 +18,8 @@ Everything runs as Spark expressions, distributed over files and lines:
    text the expression cannot consume completely is malformed.
 4. Records with the expected number of fields are accepted, the rest are set
    aside with their file, line and text. The first record of a file with a
-   header is the header.
+   header is the header; it is found by a running count of non-empty lines in
+   the same pass as the quote count, so no join by file is needed.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashframe.operators.scan import running_total
+from crashframe.operators.scan import Running, running_total, running_totals
 from crashframe.schemas import NYC, NYC_RAW_COLUMNS, SRB, SRB_RAW_COLUMNS
 
 NYC_PREFIX = "incoming/nyc/"
@@ -78,30 +79,41 @@ def split_fields(record: Column) -> tuple[Column, Column]:
 
 
 def assemble_records(lines: DataFrame, chunk_rows: int | None = None) -> DataFrame:
-    """Group physical lines into CSV records: ``file_name, line_no, record``.
+    """Group physical lines into CSV records: ``file_name, line_no, record, is_first``.
 
-    ``line_no`` is the line where the record starts. Empty lines outside a
-    quoted field are skipped; a quoted line break becomes a line feed.
+    ``line_no`` is the line where the record starts and ``is_first`` marks
+    the first record of its file. Empty lines outside a quoted field are
+    skipped; a quoted line break becomes a line feed.
     """
     kw = {"chunk_rows": chunk_rows} if chunk_rows else {}
     quotes = _quote_count(F.col("line"))
-    with_parity = running_total(
-        lines.select("file_name", "line_no", "line"), ["file_name"], "line_no", quotes, "_quotes_before",
-        how="sum", exclusive=True, **kw,
+    nonempty = (F.col("line") != "").cast("int")
+    with_parity = running_totals(
+        lines.select("file_name", "line_no", "line"), ["file_name"], "line_no",
+        [Running("_quotes_before", quotes, "sum", True), Running("_filled_before", nonempty, "sum", True)],
+        **kw,
     ).withColumn("_q", quotes)
     inside = (F.col("_quotes_before") % 2) == 1
     closes = ((F.col("_quotes_before") + F.col("_q")) % 2) == 0
     starts = ~inside & (F.col("line") != "")
+    # Quotes are balanced before every non-empty line that follows only empty
+    # lines, so the first non-empty line of a file always starts a record.
+    first = F.col("_filled_before") == 0
 
-    single = with_parity.where(starts & closes).select("file_name", "line_no", F.col("line").alias("record"))
+    single = with_parity.where(starts & closes).select(
+        "file_name", "line_no", F.col("line").alias("record"), first.alias("is_first")
+    )
 
-    pieces = with_parity.where(inside | (starts & ~closes))
+    pieces = with_parity.where(inside | (starts & ~closes)).withColumn("_first", starts & first)
     start_line = F.when(~inside, F.col("line_no"))
     pieces = running_total(pieces, ["file_name"], "line_no", start_line, "_record_line", how="max", **kw)
     multi = (
         pieces.groupBy("file_name", F.col("_record_line").alias("line_no"))
-        .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
-        .select("file_name", "line_no", F.array_join(F.col("_parts.line"), "\n").alias("record"))
+        .agg(
+            F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
+            F.max("_first").alias("is_first"),
+        )
+        .select("file_name", "line_no", F.array_join(F.col("_parts.line"), "\n").alias("record"), "is_first")
         .where(F.col("line_no").isNotNull())
     )
     return single.unionByName(multi)
@@ -111,25 +123,24 @@ def parse_feed(lines: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     """Parse delivered lines of both feeds into classified records.
 
     Columns: ``file_name, line_no, feed, record, fields, n_fields, status``,
-    where status is ``header``, ``accepted`` or ``rejected`` (wrong number of
-    fields or malformed quoting). Files outside both feed folders are ignored.
+    where status is ``header`` (the first record of a city file),
+    ``accepted`` or ``rejected`` (wrong number of fields or malformed
+    quoting). Files outside both feed folders are ignored.
     """
     known = lines.where(feed_of(F.col("file_name")).isNotNull())
     records = assemble_records(known, chunk_rows).withColumn("feed", feed_of(F.col("file_name")))
     fields, well_formed = split_fields(F.col("record"))
-    records = records.select(
-        "file_name", "line_no", "feed", "record", fields.alias("fields"),
-        F.when(well_formed, F.size(fields)).otherwise(F.lit(-1)).alias("n_fields"),
-    )
-    first_line = records.where(F.col("feed") == NYC).groupBy("file_name").agg(F.min("line_no").alias("_header_line"))
-    records = records.join(first_line, on="file_name", how="left")
     width = F.when(F.col("feed") == NYC, len(NYC_RAW_COLUMNS)).otherwise(len(SRB_RAW_COLUMNS))
+    n_fields = F.when(well_formed, F.size(fields)).otherwise(F.lit(-1))
     status = (
-        F.when(F.col("line_no") == F.col("_header_line"), F.lit("header"))
-        .when(F.col("n_fields") == width, F.lit("accepted"))
+        F.when((F.col("feed") == NYC) & F.col("is_first"), F.lit("header"))
+        .when(n_fields == width, F.lit("accepted"))
         .otherwise(F.lit("rejected"))
     )
-    return records.withColumn("status", status).drop("_header_line")
+    return records.select(
+        "file_name", "line_no", "feed", "record", fields.alias("fields"), n_fields.alias("n_fields"),
+        status.alias("status"),
+    )
 
 
 def accepted_records(parsed: DataFrame, feed: str) -> DataFrame:

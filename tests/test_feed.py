@@ -102,3 +102,12 @@ def test_split_fields(spark):
     assert got[0] == (["a", None, "b,c", ""], True)
     assert got[1] == ([None, None], True)
     assert got[2]["ok"] is False
+
+
+def test_header_after_leading_empty_lines(spark):
+    lines = ["", "", HEADER, nyc_line(7), "", nyc_line(8)]
+    df = spark.createDataFrame([("incoming/nyc/d.csv", i + 1, x) for i, x in enumerate(lines)],
+                               "file_name string, line_no bigint, line string")
+    parsed = parse_feed(df, chunk_rows=2)
+    statuses = {r["line_no"]: r["status"] for r in parsed.collect()}
+    assert statuses == {3: "header", 4: "accepted", 6: "accepted"}
