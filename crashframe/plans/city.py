@@ -82,10 +82,10 @@ def nyc_crashes_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_streets(cleaned: DataFrame, k: int = 10, skip: str = "first") -> DataFrame:
     """The most frequent cleaned on-street names, ties by name.
 
-    ``skip='first'`` drops place 1 of the ranking whatever it is, as the
-    original chart did (assuming it is the missing marker) and returns places
-    2 to k + 1; ``skip='sentinel'`` leaves out the missing marker instead and
-    returns places 1 to k.
+    ``skip='first'`` drops place 1 of the ranking whatever it is (usually the
+    missing marker ``'-'``, though then the busiest street is lost when it is
+    not) and returns places 2 to k + 1; ``skip='sentinel'`` leaves out the
+    missing marker instead and returns places 1 to k.
     """
     if skip not in ("first", "sentinel"):
         raise ValueError("skip must be 'first' or 'sentinel'")
@@ -98,7 +98,7 @@ def top_streets(cleaned: DataFrame, k: int = 10, skip: str = "first") -> DataFra
 
 
 def nyc_top_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Places 2 to 11 of the city on-street ranking, as originally charted."""
+    """Places 2 to 11 of the city on-street ranking, the missing marker ranked like any name."""
     return top_streets(load_clean_nyc(spark, tables_dir), 10, "first")
 
 

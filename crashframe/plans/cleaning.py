@@ -75,7 +75,7 @@ def clean_nyc(raw: DataFrame, strict: bool = False, totals: str = TOTALS_ALL_COU
     street names are normalized, and NULL categories become ``'-'``.
     ``zip_code`` is dropped and ``Total_fatalities`` / ``Total_injuries`` are
     appended: by default the persons column plus the three road-user groups
-    (as originally computed, which likely counts people twice), or with
+    (the study's definition, which likely counts people twice), or with
     ``totals='persons'`` the persons columns alone. Columns come in the declared
     order; unknown columns pass through after them.
     """
