@@ -21,8 +21,9 @@ from crashframe.sources.tables import load_nyc_raw, written
 from crashframe.sources.workspace import new_work_dir
 
 
-def load_clean_nyc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_nyc(load_nyc_raw(spark, tables_dir))
+def load_clean_nyc(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    """The cleaned city table, optionally limited to the cleaned columns a job reads."""
+    return clean_nyc(load_nyc_raw(spark, tables_dir), columns=columns)
 
 
 def clean_nyc_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,17 +47,17 @@ def preview_cleaned_nyc(spark: SparkSession, tables_dir: str, n: int = 5) -> Dat
 
 def nyc_fatalities_per_crash(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One point per crash: its date and total fatalities (not a daily sum)."""
-    return load_clean_nyc(spark, tables_dir).select("crash_date", "Total_fatalities")
+    return load_clean_nyc(spark, tables_dir, ["crash_date", "Total_fatalities"])
 
 
 def nyc_injuries_per_crash(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One point per crash: its date and total injuries (not a daily sum)."""
-    return load_clean_nyc(spark, tables_dir).select("crash_date", "Total_injuries")
+    return load_clean_nyc(spark, tables_dir, ["crash_date", "Total_injuries"])
 
 
 def nyc_daily_casualties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crashes, injuries and fatalities per known crash date; NULL totals are skipped."""
-    cleaned = load_clean_nyc(spark, tables_dir)
+    cleaned = load_clean_nyc(spark, tables_dir, ["crash_date", "Total_injuries", "Total_fatalities"])
     return (
         cleaned.where(F.col("crash_date").isNotNull())
         .groupBy("crash_date")
@@ -76,7 +77,7 @@ def crashes_by_borough(cleaned: DataFrame) -> DataFrame:
 
 def nyc_crashes_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of city crashes in each borough, among crashes with a known borough."""
-    return crashes_by_borough(load_clean_nyc(spark, tables_dir))
+    return crashes_by_borough(load_clean_nyc(spark, tables_dir, ["borough"]))
 
 
 def top_streets(cleaned: DataFrame, k: int = 10, skip: str = "first") -> DataFrame:
@@ -99,17 +100,17 @@ def top_streets(cleaned: DataFrame, k: int = 10, skip: str = "first") -> DataFra
 
 def nyc_top_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places 2 to 11 of the city on-street ranking, the missing marker ranked like any name."""
-    return top_streets(load_clean_nyc(spark, tables_dir), 10, "first")
+    return top_streets(load_clean_nyc(spark, tables_dir, ["on_street_name"]), 10, "first")
 
 
 def nyc_top_streets_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent known city on-street names."""
-    return top_streets(load_clean_nyc(spark, tables_dir), 10, "sentinel")
+    return top_streets(load_clean_nyc(spark, tables_dir, ["on_street_name"]), 10, "sentinel")
 
 
 def nyc_top_streets_by_borough(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent known on-street names within each known borough."""
-    cleaned = load_clean_nyc(spark, tables_dir)
+    cleaned = load_clean_nyc(spark, tables_dir, ["borough", "on_street_name"])
     known = cleaned.where((F.col("borough") != MISSING_MARKER) & (F.col("on_street_name") != MISSING_MARKER))
     counts = known.groupBy("borough", "on_street_name").agg(F.count(F.lit(1)).alias("n"))
     ranked = top_k_per_group(counts, "borough", "on_street_name", k)
@@ -118,7 +119,7 @@ def nyc_top_streets_by_borough(spark: SparkSession, tables_dir: str, k: int = 5)
 
 def nyc_crashes_by_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of all city crashes per first-vehicle contributing factor, ``'-'`` included."""
-    cleaned = load_clean_nyc(spark, tables_dir)
+    cleaned = load_clean_nyc(spark, tables_dir, ["contributing_factor_vehicle_1"])
     out = share_of_all_rows(cleaned, "contributing_factor_vehicle_1")
     return out.select("contributing_factor_vehicle_1", "n", "pct")
 
@@ -129,7 +130,7 @@ def approx_distinct_streets_by_borough(spark: SparkSession, tables_dir: str, rsd
     HyperLogLog++ sketches merge across tasks, so a borough holding most rows
     costs one small sketch per task, never a set of names.
     """
-    cleaned = load_clean_nyc(spark, tables_dir)
+    cleaned = load_clean_nyc(spark, tables_dir, ["borough", "on_street_name"])
     street = F.when(F.col("on_street_name") != MISSING_MARKER, F.col("on_street_name"))
     return cleaned.groupBy("borough").agg(
         F.approx_count_distinct(street, rsd).cast("double").alias("streets_estimate")
@@ -162,14 +163,14 @@ def nyc_vehicle_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``Sedan``, ``SEDAN`` and ``Sedan `` count as ``SEDAN``; a missing type is ``'-'``.
     """
-    cleaned = load_clean_nyc(spark, tables_dir)
+    cleaned = load_clean_nyc(spark, tables_dir, ["vehicle_type_code_1"])
     out = share_of_all_rows(cleaned, vehicle_type_key(F.col("vehicle_type_code_1")), "vehicle_type")
     return out.select("vehicle_type", "n", "pct")
 
 
 def nyc_casualties_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crashes, injuries and fatalities per cleaned borough (``'-'`` for unknown); NULL totals skipped."""
-    cleaned = load_clean_nyc(spark, tables_dir)
+    cleaned = load_clean_nyc(spark, tables_dir, ["borough", "Total_injuries", "Total_fatalities"])
     return cleaned.groupBy("borough").agg(
         F.count(F.lit(1)).alias("crashes"),
         F.coalesce(F.sum("Total_injuries"), F.lit(0)).cast("bigint").alias("injuries"),

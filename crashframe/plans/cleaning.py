@@ -8,6 +8,8 @@ Columns a query does not use are pruned down to the scan by Catalyst.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from crashframe.functions import (
 from crashframe.operators.columns import normalize_column_names
 from crashframe.schemas import (
     MISSING_MARKER,
+    NYC_CLEAN_COLUMNS,
     NYC_COUNT_COLUMNS,
     NYC_FACTOR_COLUMNS,
     NYC_INJURED_COLUMNS,
@@ -31,6 +34,7 @@ from crashframe.schemas import (
     NYC_NAME_COLUMNS,
     NYC_RAW_COLUMNS,
     NYC_VEHICLE_COLUMNS,
+    SRB_CLEAN_COLUMNS,
     SRB_COLUMN_NAMES,
 )
 
@@ -65,7 +69,19 @@ def _nyc_column(name: str, strict: bool) -> Column:
     return raw
 
 
-def clean_nyc(raw: DataFrame, strict: bool = False, totals: str = TOTALS_ALL_COUNTS) -> DataFrame:
+def _wanted(columns, declared: list[str], extras: list[str]) -> list[str]:
+    """The requested output columns in declared order (all of them when ``columns`` is None)."""
+    every = declared + extras
+    if columns is None:
+        return every
+    unknown = set(columns) - set(every)
+    if unknown:
+        raise ValueError(f"unknown cleaned columns: {sorted(unknown)}")
+    return [c for c in every if c in set(columns)]
+
+
+def clean_nyc(raw: DataFrame, strict: bool = False, totals: str = TOTALS_ALL_COUNTS,
+              columns: Sequence[str] | None = None) -> DataFrame:
     """Clean the city feed into its 31 typed columns, one output row per input row.
 
     Column names are lower-cased with ``_`` for spaces. ``crash_date`` is read
@@ -78,27 +94,38 @@ def clean_nyc(raw: DataFrame, strict: bool = False, totals: str = TOTALS_ALL_COU
     (the study's definition, which likely counts people twice), or with
     ``totals='persons'`` the persons columns alone. Columns come in the declared
     order; unknown columns pass through after them.
+
+    ``columns`` limits the output to the named cleaned columns; a report that
+    needs two columns then builds two expressions instead of thirty-one, which
+    keeps planning cheap. Values are the same either way.
     """
     if totals not in (TOTALS_ALL_COUNTS, TOTALS_PERSONS):
         raise ValueError(f"totals must be {TOTALS_ALL_COUNTS!r} or {TOTALS_PERSONS!r}")
-    df = normalize_column_names(raw)
-    known = [c for c in NYC_RAW_COLUMNS if c != "zip_code"]
+    names = [c.lower().replace(" ", "_") for c in raw.columns]
+    df = raw if names == raw.columns else normalize_column_names(raw)
     extras = [c for c in df.columns if c not in NYC_RAW_COLUMNS]
-    cleaned = [_nyc_column(c, strict).alias(c) for c in known] + [F.col(c) for c in extras]
-    if totals == TOTALS_PERSONS:
-        fatalities = parse_digits(F.col("number_of_persons_killed"), "int")
-        injuries = parse_digits(F.col("number_of_persons_injured"), "int")
-    else:
-        fatalities = row_total([parse_digits(F.col(c), "int") for c in NYC_KILLED_COLUMNS])
-        injuries = row_total([parse_digits(F.col(c), "int") for c in NYC_INJURED_COLUMNS])
-    typed = df.select(*cleaned, fatalities.alias("Total_fatalities"), injuries.alias("Total_injuries"))
+    wanted = _wanted(columns, NYC_CLEAN_COLUMNS, extras)
+    with_time = "timestamp" in wanted
+    base = [
+        c for c in NYC_RAW_COLUMNS
+        if c != "zip_code" and (c in wanted or (with_time and c in ("crash_date", "crash_time")))
+    ]
+    typed_cols = [_nyc_column(c, strict).alias(c) for c in base] + [F.col(c) for c in extras if c in wanted]
+    if "Total_fatalities" in wanted:
+        killed = ["number_of_persons_killed"] if totals == TOTALS_PERSONS else NYC_KILLED_COLUMNS
+        typed_cols.append(row_total([parse_digits(F.col(c), "int") for c in killed]).alias("Total_fatalities"))
+    if "Total_injuries" in wanted:
+        injured = ["number_of_persons_injured"] if totals == TOTALS_PERSONS else NYC_INJURED_COLUMNS
+        typed_cols.append(row_total([parse_digits(F.col(c), "int") for c in injured]).alias("Total_injuries"))
+    typed = df.select(*typed_cols)
+    if not with_time:
+        return typed.select(*wanted)
     # A second projection reads the parsed date and padded time, so neither is parsed twice.
-    timestamp = combine_date_time(F.col("crash_date"), F.col("crash_time"))
-    names = [c for c in typed.columns if c not in ("Total_fatalities", "Total_injuries")]
-    return typed.select(*names, timestamp.alias("timestamp"), "Total_fatalities", "Total_injuries")
+    timestamp = combine_date_time(F.col("crash_date"), F.col("crash_time")).alias("timestamp")
+    return typed.select(*[timestamp if c == "timestamp" else F.col(c) for c in wanted])
 
 
-def clean_srb(raw: DataFrame, strict: bool = False) -> DataFrame:
+def clean_srb(raw: DataFrame, strict: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
     """Clean the headerless national feed into its nine typed columns.
 
     Positional columns get domain names. ``_c3`` (``dd.MM.yyyy,HH:mm``) gives
@@ -106,26 +133,35 @@ def clean_srb(raw: DataFrame, strict: bool = False) -> DataFrame:
     does not have exactly that shape. The id and coordinates are cast (a
     decimal comma is not read), directorate and municipality names are
     normalized, categories are kept as delivered and nothing is filled. The
-    free-text description ``_c8`` is dropped.
+    free-text description ``_c8`` is dropped. Unknown columns pass through.
+    ``columns`` limits the output as in :func:`clean_nyc`.
     """
-    names = SRB_COLUMN_NAMES
+    extras = [c for c in raw.columns if c not in SRB_COLUMN_NAMES]
+    wanted = _wanted(columns, SRB_CLEAN_COLUMNS, extras)
     c3 = F.col("_c3")
     crash_date, time_text = split_datetime(c3)
-    selected = {
-        "id": _checked(parse_digits(F.col("_c0"), "bigint"), F.col("_c0"), "id", strict),
-        "policijska_uprava": normalize_name(F.col("_c1")),
-        "opstina": normalize_name(F.col("_c2")),
-        "crash_date": _checked(crash_date, c3, "crash_date", strict),
-        "longitude": _checked(parse_decimal(F.col("_c4"), "float"), F.col("_c4"), "longitude", strict),
-        "latitude": _checked(parse_decimal(F.col("_c5"), "float"), F.col("_c5"), "latitude", strict),
-        "damage": F.col("_c6"),
-        "broj_vozila": F.col("_c7"),
+    builders = {
+        "id": lambda: _checked(parse_digits(F.col("_c0"), "bigint"), F.col("_c0"), "id", strict),
+        "policijska_uprava": lambda: normalize_name(F.col("_c1")),
+        "opstina": lambda: normalize_name(F.col("_c2")),
+        "crash_date": lambda: _checked(crash_date, c3, "crash_date", strict),
+        "longitude": lambda: _checked(parse_decimal(F.col("_c4"), "float"), F.col("_c4"), "longitude", strict),
+        "latitude": lambda: _checked(parse_decimal(F.col("_c5"), "float"), F.col("_c5"), "latitude", strict),
+        "damage": lambda: F.col("_c6"),
+        "broj_vozila": lambda: F.col("_c7"),
     }
-    passthrough = [c for c in raw.columns if c not in names]
-    typed = raw.select(*[expr.alias(name) for name, expr in selected.items()], time_text.alias("_time"), *passthrough)
+    with_time = "timestamp" in wanted
+    typed_cols = [
+        builders[c]().alias(c) for c in builders if c in wanted or (with_time and c == "crash_date")
+    ]
+    if with_time:
+        typed_cols.append(time_text.alias("_time"))
+    typed = raw.select(*typed_cols, *[c for c in extras if c in wanted])
+    if not with_time:
+        return typed.select(*wanted)
     # A second projection reads the parsed date, so the date text is parsed once.
-    timestamp = combine_date_time(F.col("crash_date"), F.col("_time"))
-    return typed.select(*selected, timestamp.alias("timestamp"), *passthrough)
+    timestamp = combine_date_time(F.col("crash_date"), F.col("_time")).alias("timestamp")
+    return typed.select(*[timestamp if c == "timestamp" else F.col(c) for c in wanted])
 
 
 def nyc_totals_persons_only(raw: DataFrame) -> DataFrame:
@@ -134,6 +170,6 @@ def nyc_totals_persons_only(raw: DataFrame) -> DataFrame:
     This avoids adding the road-user groups on top of the persons total they
     are part of.
     """
-    cleaned = clean_nyc(raw, totals=TOTALS_PERSONS)
-    return cleaned.select("collision_id", "Total_injuries", "Total_fatalities")
+    return clean_nyc(raw, totals=TOTALS_PERSONS, columns=["collision_id", "Total_injuries", "Total_fatalities"]).select(
+        "collision_id", "Total_injuries", "Total_fatalities")
 

@@ -77,8 +77,10 @@ def srb_profile(srb_clean: DataFrame) -> DataFrame:
 
 
 def load_profiles(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    nyc = nyc_profile(clean_nyc(load_nyc_raw(spark, tables_dir)))
-    srb = srb_profile(clean_srb(load_srb_raw(spark, tables_dir)))
+    nyc_columns = ["crash_date", "crash_time", "contributing_factor_vehicle_1"]
+    nyc = nyc_profile(clean_nyc(load_nyc_raw(spark, tables_dir), columns=nyc_columns))
+    srb_columns = ["crash_date", "damage", "broj_vozila", "timestamp"]
+    srb = srb_profile(clean_srb(load_srb_raw(spark, tables_dir), columns=srb_columns))
     return nyc, srb
 
 

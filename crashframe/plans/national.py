@@ -17,8 +17,9 @@ from crashframe.sources.tables import load_srb_raw, written
 from crashframe.sources.workspace import new_work_dir
 
 
-def load_clean_srb(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_srb(load_srb_raw(spark, tables_dir))
+def load_clean_srb(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    """The cleaned national table, optionally limited to the cleaned columns a job reads."""
+    return clean_srb(load_srb_raw(spark, tables_dir), columns=columns)
 
 
 def clean_srb_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,23 +35,23 @@ def preview_cleaned_srb(spark: SparkSession, tables_dir: str, n: int = 5) -> Dat
 
 def srb_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct vehicle-involvement texts as delivered, NULL included."""
-    return distinct_values(load_clean_srb(spark, tables_dir), "broj_vozila")
+    return distinct_values(load_clean_srb(spark, tables_dir, ["broj_vozila"]), "broj_vozila")
 
 
 def srb_crashes_by_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of all national crashes per outcome; NULL outcomes stay in the denominator."""
-    return share_of_all_rows(load_clean_srb(spark, tables_dir), "damage").select("damage", "n", "pct")
+    return share_of_all_rows(load_clean_srb(spark, tables_dir, ["damage"]), "damage").select("damage", "n", "pct")
 
 
 def srb_crashes_by_involvement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of all national crashes per kind of involvement (a category, not a number)."""
-    out = share_of_all_rows(load_clean_srb(spark, tables_dir), "broj_vozila")
+    out = share_of_all_rows(load_clean_srb(spark, tables_dir, ["broj_vozila"]), "broj_vozila")
     return out.select("broj_vozila", "n", "pct")
 
 
 def srb_severity_by_involvement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome counts per kind of involvement, with each kind's outcome shares summing to 100."""
-    counts = grouped_value_counts(load_clean_srb(spark, tables_dir), "broj_vozila", "damage")
+    counts = grouped_value_counts(load_clean_srb(spark, tables_dir, ["damage", "broj_vozila"]), "broj_vozila", "damage")
     kind_total = F.sum("n").over(Window.partitionBy("broj_vozila"))
     return counts.select(
         "broj_vozila", "damage", "n", (F.col("n").cast("double") * 100 / kind_total).alias("pct_of_kind")
@@ -59,7 +60,7 @@ def srb_severity_by_involvement(spark: SparkSession, tables_dir: str) -> DataFra
 
 def srb_top_municipalities(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` (directorate, municipality) pairs with most crashes after name normalization."""
-    cleaned = load_clean_srb(spark, tables_dir).where(F.col("opstina").isNotNull())
+    cleaned = load_clean_srb(spark, tables_dir, ["policijska_uprava", "opstina"]).where(F.col("opstina").isNotNull())
     counts = cleaned.groupBy("policijska_uprava", "opstina").agg(F.count(F.lit(1)).alias("n"))
     ranked = top_k(counts, ["policijska_uprava", "opstina"], k=k)
     return ranked.select(F.col("position").cast("int"), "policijska_uprava", "opstina", "n")
@@ -71,5 +72,5 @@ def srb_crashes_by_directorate(spark: SparkSession, tables_dir: str) -> DataFram
     One directorate may hold a third of all rows; the count aggregates
     partially in every task, so that directorate never gathers in one task.
     """
-    out = share_of_all_rows(load_clean_srb(spark, tables_dir), "policijska_uprava")
+    out = share_of_all_rows(load_clean_srb(spark, tables_dir, ["policijska_uprava"]), "policijska_uprava")
     return out.select("policijska_uprava", "n", "pct")

@@ -90,7 +90,10 @@ def audit(raw: DataFrame, cleaned: DataFrame, region: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region: rows before and after cleaning and the values cleaning could not read."""
     nyc_raw, srb_raw = load_nyc_raw(spark, tables_dir), load_srb_raw(spark, tables_dir)
-    return audit(nyc_raw, clean_nyc(nyc_raw), NYC).unionByName(audit(srb_raw, clean_srb(srb_raw), SRB))
+    needed = ["crash_date", "latitude", "longitude", "timestamp"]
+    nyc_clean = clean_nyc(nyc_raw, columns=needed)
+    srb_clean = clean_srb(srb_raw, columns=needed)
+    return audit(nyc_raw, nyc_clean, NYC).unionByName(audit(srb_raw, srb_clean, SRB))
 
 
 def repeated_crash_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

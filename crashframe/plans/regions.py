@@ -43,10 +43,18 @@ def stacked_calendar(nyc_clean: DataFrame, srb_clean: DataFrame) -> DataFrame:
     return nyc_calendar(nyc_clean).unionByName(srb_calendar(srb_clean))
 
 
-def load_cleaned(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The cleaned city and national tables read from ``tables_dir``."""
-    return clean_nyc(load_nyc_raw(spark, tables_dir)), clean_srb(load_srb_raw(spark, tables_dir))
+# Cleaned columns the calendar frame is built from.
+NYC_CALENDAR_COLUMNS = ["crash_date", "crash_time", "collision_id"]
+SRB_CALENDAR_COLUMNS = ["id", "crash_date", "timestamp"]
+
+
+def load_cleaned(spark: SparkSession, tables_dir: str, nyc_columns=None, srb_columns=None) -> tuple[DataFrame, DataFrame]:
+    """The cleaned city and national tables read from ``tables_dir``, optionally limited to some columns."""
+    return (
+        clean_nyc(load_nyc_raw(spark, tables_dir), columns=nyc_columns),
+        clean_srb(load_srb_raw(spark, tables_dir), columns=srb_columns),
+    )
 
 
 def load_stacked_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stacked_calendar(*load_cleaned(spark, tables_dir))
+    return stacked_calendar(*load_cleaned(spark, tables_dir, NYC_CALENDAR_COLUMNS, SRB_CALENDAR_COLUMNS))

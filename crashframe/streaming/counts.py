@@ -27,8 +27,8 @@ from crashframe.streaming.runner import parquet_stream, run_to_completion
 
 def daily_counts(nyc_raw: DataFrame, srb_raw: DataFrame) -> DataFrame:
     """``region, crash_date, n`` over raw rows of both feeds (batch or streaming)."""
-    nyc = clean_nyc(nyc_raw).select(F.lit(NYC).alias("region"), "crash_date")
-    srb = clean_srb(srb_raw).select(F.lit(SRB).alias("region"), "crash_date")
+    nyc = clean_nyc(nyc_raw, columns=["crash_date"]).select(F.lit(NYC).alias("region"), "crash_date")
+    srb = clean_srb(srb_raw, columns=["crash_date"]).select(F.lit(SRB).alias("region"), "crash_date")
     dated = nyc.unionByName(srb).where(F.col("crash_date").isNotNull())
     return dated.groupBy("region", "crash_date").agg(F.count(F.lit(1)).alias("n"))
 
