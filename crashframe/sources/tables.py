@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from crashframe.schemas import FEED_LINES_SCHEMA, NYC_RAW_SCHEMA, SRB_RAW_SCHEMA
 
 NYC_TABLE = "nyc_crashes"
 SRB_TABLE = "srb_crashes"
@@ -16,21 +19,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table; Catalyst prunes its columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def load_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read one Parquet table; Catalyst prunes its columns and pushes filters into the scan.
+
+    With a declared ``schema`` no file footer is read to infer one.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def load_nyc_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, NYC_TABLE)
+    """The raw city feed with its declared 29 string columns."""
+    return load_table(spark, tables_dir, NYC_TABLE, NYC_RAW_SCHEMA)
 
 
 def load_srb_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, SRB_TABLE)
+    """The raw national feed with its declared nine positional string columns."""
+    return load_table(spark, tables_dir, SRB_TABLE, SRB_RAW_SCHEMA)
 
 
 def load_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, FEED_LINES_TABLE)
+    """Delivered CSV lines: ``file_name, line_no, line``."""
+    return load_table(spark, tables_dir, FEED_LINES_TABLE, FEED_LINES_SCHEMA)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
