@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from crashframe.plans.cleaning import clean_nyc, clean_srb
-from crashframe.schemas import FEED_LINES_SCHEMA, NYC_RAW_SCHEMA, SRB_RAW_SCHEMA
+from crashframe.schemas import FEED_LINES_SCHEMA
 from crashframe.sources.feed import parse_feed, stacked_records
 from crashframe.sources.snapshots import read_latest
 from crashframe.streaming.clean import read_cleaned_output, start_clean_stream
