@@ -13,7 +13,14 @@ from crashframe.functions import (
     parse_digits,
     split_datetime,
 )
-from crashframe.operators.latest import upsert_latest, with_delivery_order
+from crashframe.operators.latest import (
+    FILE_COL,
+    ROW_COL,
+    delivery_order,
+    latest_per_key,
+    upsert_latest,
+    with_delivery_order,
+)
 from crashframe.operators.quality import bad_fields, repeated_ids
 from crashframe.plans.cleaning import clean_nyc, clean_srb
 from crashframe.plans.regions import load_stacked_calendar
@@ -128,3 +135,25 @@ def merge_srb_corrections(spark: SparkSession, tables_dir: str, table_path: str
     incoming = clean_srb(with_delivery_order(load_srb_raw(spark, tables_dir)))
     target = table_path or new_work_dir(spark, "merge_srb_corrections")
     return upsert_latest(spark, incoming, "id", target)
+
+
+def current_crashes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes per region and month counted once per id, each by its last delivered version.
+
+    Repeats and corrections collapse to the current version of each crash
+    (the record delivered last), whose ``crash_date`` decides the month;
+    crashes whose current version has no date, and rows without an id, are
+    left out. The exact counterpart of ``approx_distinct_crashes_by_month``.
+    """
+    nyc = latest_per_key(
+        clean_nyc(with_delivery_order(load_nyc_raw(spark, tables_dir)), columns=["collision_id", "crash_date", FILE_COL, ROW_COL]),
+        "collision_id", delivery_order(),
+    ).select(F.lit(NYC).alias("region"), "crash_date")
+    srb = latest_per_key(
+        clean_srb(with_delivery_order(load_srb_raw(spark, tables_dir)), columns=["id", "crash_date", FILE_COL, ROW_COL]),
+        "id", delivery_order(),
+    ).select(F.lit(SRB).alias("region"), "crash_date")
+    dated = nyc.unionByName(srb).where(F.col("crash_date").isNotNull())
+    return dated.groupBy("region", month_start(F.col("crash_date")).alias("month_start")).agg(
+        F.count(F.lit(1)).alias("crashes")
+    )
