@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashframe.plans.cleaning import clean_nyc, clean_srb
 from crashframe.schemas import NYC, NYC_CLEAN_SCHEMA, SRB, SRB_CLEAN_SCHEMA
 from crashframe.sources.csv_files import read_cleaned_csv, write_csv
-from crashframe.sources.feed import accepted_records, file_summary, parse_feed, rejected_records
+from crashframe.sources.feed import FEEDS, accepted_records, file_summary, parse_feed, rejected_records
 from crashframe.sources.tables import load_feed_lines, load_nyc_raw, load_srb_raw, write_table, written
 from crashframe.sources.workspace import new_work_dir
 
@@ -27,7 +28,8 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, work_dir: str) -> DataFra
 
 
 def _ingest(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    lines = load_feed_lines(spark, tables_dir)
+    # Only this feed's folder is read; the prefix filter is pushed into the scan.
+    lines = load_feed_lines(spark, tables_dir).where(F.col("file_name").startswith(FEEDS[feed]["prefix"]))
     parsed = ingest_feed(spark, lines, new_work_dir(spark, f"ingest_{feed}_csv"))
     return accepted_records(parsed, feed)
 
