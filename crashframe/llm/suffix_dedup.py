@@ -228,7 +228,8 @@ def open_runs(docs: DataFrame, samples: DataFrame, parts: int, length: int) -> D
         kinds = [pa.int32(), pa.int32()] + [pa.binary()] * 5
         return pa.table({name: pa.array(v, kind) for (name, v), kind in zip(out.items(), kinds)})
 
-    return docs.select("block", "row_key", "doc_id", "text").groupBy("block").cogroup(samples.groupBy("block")).applyInArrow(select, _RUNS)
+    # All columns pass, as in cut_repeats, so both read one shuffle of the texts.
+    return docs.groupBy("block").cogroup(samples.groupBy("block")).applyInArrow(select, _RUNS)
 
 
 def repeated_strings(runs: DataFrame, length: int) -> DataFrame:
