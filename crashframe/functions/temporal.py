@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from crashframe.functions.text import as_column, pad_time
 
 # Exactly HH:mm with hour 0-23 and minute 0-59.
-HH_MM = r"^([01][0-9]|2[0-3]):([0-5][0-9])$"
+HH_MM = r"^([01][0-9]|2[0-3]):([0-5][0-9])\z"
 # Exactly MM/dd/yyyy with two-digit month and day.
-US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 # Exactly dd.MM.yyyy,HH:mm.
-DAY_FIRST_DATETIME = r"^([0-9]{2}\.[0-9]{2}\.[0-9]{4}),(([01][0-9]|2[0-3]):([0-5][0-9]))$"
+DAY_FIRST_DATETIME = r"^([0-9]{2}\.[0-9]{2}\.[0-9]{4}),(([01][0-9]|2[0-3]):([0-5][0-9]))\z"
 
 # Full English weekday names in dayofweek order (1 = Sunday ... 7 = Saturday).
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # str.split() also treats as white space.
 _WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 # Optional minus, digits, then optionally a point and more digits.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-DIGITS_TEXT = r"^[0-9]+$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+DIGITS_TEXT = r"^[0-9]+\z"
 
 
 def as_column(c) -> Column:
@@ -65,7 +65,7 @@ def parse_decimal(c, type_name: str = "float") -> Column:
 
 def is_zero_decimal(c) -> Column:
     """True when readable decimal text denotes zero (``0``, ``-0.000``)."""
-    return F.trim(as_column(c)).rlike(r"^-?0+(\.0+)?$")
+    return F.trim(as_column(c)).rlike(r"^-?0+(\.0+)?\z")
 
 
 def floor_hundredths(c) -> Column:
@@ -77,7 +77,7 @@ def floor_hundredths(c) -> Column:
     t = F.trim(as_column(c))
     negative = t.startswith("-")
     whole = F.regexp_extract(t, r"^-?([0-9]+)", 1)
-    fraction = F.regexp_extract(t, r"\.([0-9]+)$", 1)
+    fraction = F.regexp_extract(t, r"\.([0-9]+)\z", 1)
     first_two = F.rpad(F.substring(fraction, 1, 2), 2, "0")
     cents = F.concat(whole, first_two).try_cast("decimal(38,0)")
     remainder = F.substring(fraction, 3, 1 << 30).rlike("[1-9]")

@@ -50,6 +50,18 @@ def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_summary(lines, parse_feed(lines))
 
 
+def feed_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that ingestion sets aside: ``file_name, line_no, fields, text``.
+
+    ``fields`` counts the fields, empty ones included; of a record with broken
+    quoting it counts the comma-separated parts.
+    """
+    parsed = ingest_feed(spark, load_feed_lines(spark, tables_dir), new_work_dir(spark, "feed_quarantine_report"))
+    parts = F.size(F.split("record", ","))
+    fields = F.when(F.col("n_fields") < 0, parts).otherwise(F.col("n_fields")).cast("int")
+    return rejected_records(parsed).select("file_name", "line_no", fields.alias("fields"), F.col("record").alias("text"))
+
+
 def save_cleaned_csv(spark: SparkSession, cleaned: DataFrame, path: str, schema, mode: str = "errorifexists") -> DataFrame:
     """Write a cleaned table as CSV with a header and return it read back with its declared types."""
     write_csv(cleaned, path, mode=mode)

@@ -7,13 +7,15 @@ doubled, and an empty field is NULL. A record may therefore span lines.
 
 Everything runs as Spark expressions, distributed over files and lines:
 
-1. A line continues the previous record exactly when the number of double
-   quotes before it in its file is odd. That parity is a running sum along
-   ``line_no``, computed in bounded chunks (:mod:`crashframe.operators.scan`),
-   so one huge file never lands in a single task.
+1. A double quote opens a quoted field only as the field's first character.
+   Each line is read twice, as if it began outside and inside a quoted field,
+   to learn how it ends either way. Running totals along ``line_no`` carry that
+   from line to line in bounded chunks (:mod:`crashframe.operators.scan`), so one
+   huge file never lands in a single task. The lines are stored with their state.
 2. Lines that open and close a record on their own (nearly all) are records
    as they stand; only the lines of multi-line records are grouped by the
-   line where their record starts and joined with a line feed.
+   line where their record starts and joined with a line feed. If a quoted field
+   is never closed, its lines stay single records.
 3. Each record is split into fields by one regular expression; a record whose
    text the expression cannot consume completely is malformed.
 4. Records with the expected number of fields are accepted, the rest are set
@@ -29,14 +31,20 @@ from pyspark.sql import functions as F
 
 from crashframe.operators.scan import Running, running_total, running_totals
 from crashframe.schemas import NYC, NYC_RAW_COLUMNS, SRB, SRB_RAW_COLUMNS
+from crashframe.sources.tables import written
+from crashframe.sources.workspace import new_work_dir
 
 NYC_PREFIX = "incoming/nyc/"
 SRB_PREFIX = "incoming/srb/"
 
+# A quoted field (possessive, so long fields do not recurse).
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 # One field and its terminating comma, anchored where the previous match
-# ended: a quoted field (possessive, so long fields do not recurse) or an
-# unquoted field free of commas and quotes.
-FIELD_PATTERN = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,"]*+),'
+# ended. In an unquoted field a quote is plain text.
+FIELD_PATTERN = rf'\G({_QUOTED}|(?:[^,"][^,]*+)?),'
+# A closed quoted field with what follows it, and a quote that opens a field.
+_CLOSED_FIELD = rf'(?<![^,]){_QUOTED}[^,]*+'
+_OPENING_QUOTE = r'(?<![^,])"'
 
 FEEDS = {
     NYC: {"prefix": NYC_PREFIX, "columns": NYC_RAW_COLUMNS, "header": True},
@@ -44,8 +52,9 @@ FEEDS = {
 }
 
 
-def _quote_count(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+def _ends_quoted(line: Column) -> Column:
+    """Whether a line that begins outside any quoted field ends inside one."""
+    return F.regexp_replace(line, _CLOSED_FIELD, "x").rlike(_OPENING_QUOTE)
 
 
 def feed_of(file_name: Column) -> Column:
@@ -60,7 +69,7 @@ def split_fields(record: Column) -> tuple[Column, Column]:
     """``(fields, well_formed)`` of one CSV record.
 
     ``fields`` is an array of field values (quotes removed, doubled quotes
-    undone, an empty unquoted field as NULL); ``well_formed`` is false when
+    undone, an empty field as NULL); ``well_formed`` is false when
     the record is not valid RFC 4180 text.
     """
     raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1)
@@ -70,7 +79,7 @@ def split_fields(record: Column) -> tuple[Column, Column]:
     def unquote(f: Column) -> Column:
         inner = F.substring(f, F.lit(2), F.length(f) - 2)
         return (
-            F.when(f == "", F.lit(None).cast("string"))
+            F.when(f.isin("", '""'), F.lit(None).cast("string"))
             .when(f.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
             .otherwise(f)
         )
@@ -85,38 +94,45 @@ def assemble_records(lines: DataFrame, chunk_rows: int | None = None) -> DataFra
     the first record of its file. Empty lines outside a quoted field are
     skipped; a quoted line break becomes a line feed.
     """
+    spark = lines.sparkSession
     kw = {"chunk_rows": chunk_rows} if chunk_rows else {}
-    quotes = _quote_count(F.col("line"))
     nonempty = (F.col("line") != "").cast("int")
-    with_parity = running_totals(
-        lines.select("file_name", "line_no", "line"), ["file_name"], "line_no",
-        [Running("_quotes_before", quotes, "sum", True), Running("_filled_before", nonempty, "sum", True)],
-        **kw,
-    ).withColumn("_q", quotes)
-    inside = (F.col("_quotes_before") % 2) == 1
-    closes = ((F.col("_quotes_before") + F.col("_q")) % 2) == 0
-    starts = ~inside & (F.col("line") != "")
-    # Quotes are balanced before every non-empty line that follows only empty
-    # lines, so the first non-empty line of a file always starts a record.
-    first = F.col("_filled_before") == 0
-
-    single = with_parity.where(starts & closes).select(
-        "file_name", "line_no", F.col("line").alias("record"), first.alias("is_first")
-    )
-
-    pieces = with_parity.where(inside | (starts & ~closes)).withColumn("_first", starts & first)
-    start_line = F.when(~inside, F.col("line_no"))
+    ends = lines.select("file_name", "line_no", "line", _ends_quoted(F.col("line")).alias("_from_outside"),
+                        _ends_quoted(F.concat(F.lit('"'), F.col("line"))).alias("_from_inside"))
+    # A line ends in the same state however it began, keeps the state, or swaps it.
+    settles = F.col("_from_outside") == F.col("_from_inside")
+    swaps = (F.col("_from_outside") & ~F.col("_from_inside")).cast("int")
+    counted = running_totals(ends, ["file_name"], "line_no", [
+        Running("_swaps", swaps, "sum", True), Running("_filled_before", nonempty, "sum", True)], **kw)
+    # The last settling line before a line, with its state and the swaps up to it in the last bit.
+    settled = F.when(settles, F.col("line_no") * 2 + (F.col("_from_outside").cast("int") + F.col("_swaps")) % 2)
+    stated = running_total(counted, ["file_name"], "line_no", settled, "_settled", how="max", exclusive=True, **kw)
+    inside = (F.coalesce(F.col("_settled"), F.lit(0)) + F.col("_swaps")) % 2 == 1
+    marked = written(spark, stated.select(
+        "file_name", "line_no", "line", inside.alias("inside"),
+        F.when(inside, F.col("_from_inside")).otherwise(F.col("_from_outside")).alias("stays_open"),
+        # No field is open before the first non-empty line of a file.
+        ((F.col("_filled_before") == 0) & (F.col("line") != "")).alias("is_first")), new_work_dir(spark, "feed_lines"))
+
+    whole = ~F.col("inside") & ~F.col("stays_open") & (F.col("line") != "")
+    single = marked.where(whole).select("file_name", "line_no", F.col("line").alias("record"), "is_first")
+
+    pieces = marked.where(F.col("inside") | F.col("stays_open"))
+    start_line = F.when(~F.col("inside"), F.col("line_no"))
     pieces = running_total(pieces, ["file_name"], "line_no", start_line, "_record_line", how="max", **kw)
+    closed = pieces.where(~F.col("stays_open")).select("file_name", "_record_line").distinct()
     multi = (
-        pieces.groupBy("file_name", F.col("_record_line").alias("line_no"))
+        pieces.join(closed, ["file_name", "_record_line"])
+        .groupBy("file_name", F.col("_record_line").alias("line_no"))
         .agg(
             F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
-            F.max("_first").alias("is_first"),
+            F.max("is_first").alias("is_first"),
         )
         .select("file_name", "line_no", F.array_join(F.col("_parts.line"), "\n").alias("record"), "is_first")
-        .where(F.col("line_no").isNotNull())
     )
-    return single.unionByName(multi)
+    loose = pieces.join(closed, ["file_name", "_record_line"], "left_anti").where(F.col("line") != "").select(
+        "file_name", "line_no", F.col("line").alias("record"), "is_first")
+    return single.unionByName(multi).unionByName(loose)
 
 
 def parse_feed(lines: DataFrame, chunk_rows: int | None = None) -> DataFrame:

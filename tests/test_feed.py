@@ -96,12 +96,13 @@ def test_summary(spark, lines):
 
 
 def test_split_fields(spark):
-    df = spark.createDataFrame([("a,,\"b,c\",\"\"",), (",",), ('a"b,c',)], "r string")
+    df = spark.createDataFrame([("a,,\"b,c\",\"\"",), (",",), ('a"b,c',), ('"a"b,c',)], "r string")
     fields, ok = split_fields(df["r"])
     got = df.select(fields.alias("f"), ok.alias("ok")).collect()
-    assert got[0] == (["a", None, "b,c", ""], True)
+    assert got[0] == (["a", None, "b,c", None], True)
     assert got[1] == ([None, None], True)
-    assert got[2]["ok"] is False
+    assert got[2] == (['a"b', "c"], True)
+    assert got[3]["ok"] is False
 
 
 def test_header_after_leading_empty_lines(spark):
@@ -111,3 +112,23 @@ def test_header_after_leading_empty_lines(spark):
     parsed = parse_feed(df, chunk_rows=2)
     statuses = {r["line_no"]: r["status"] for r in parsed.collect()}
     assert statuses == {3: "header", 4: "accepted", 6: "accepted"}
+
+
+def srb_line(i: int, text: str) -> str:
+    return f'{i},NIŠ,NIŠ,"07.01.2022,04:00",20.1,43.3,Sa poginulim,Jedno vozilo,{text}'
+
+
+@pytest.mark.parametrize("chunk_rows", [None, 2, 3])
+def test_bad_quotes_affect_only_their_own_record(spark, chunk_rows):
+    # Deliberately broken: a quote inside an unquoted field, an opening quote that only
+    # the next line's fields end, and one that nothing closes.
+    stray = [srb_line(1, 'width 5" pipe'), srb_line(2, "x"), srb_line(3, '"left open'), srb_line(4, "y"), srb_line(5, "z")]
+    unclosed = ["1,a,b,c,d,e,f,g,h", '2,a,b,c,d,e,f,g,"left open', "3,a,b,c,d,e,f,g,h", "", "4,a,b,c,d,e,f,g,h"]
+    df = spark.createDataFrame([(f"incoming/srb/{name}.csv", i + 1, x) for name, part in (("s", stray), ("u", unclosed))
+                                for i, x in enumerate(part)], "file_name string, line_no bigint, line string")
+    parsed = {(r["file_name"][13], r["line_no"]): r for r in parse_feed(df, chunk_rows=chunk_rows).collect()}
+    assert parsed["s", 1]["fields"][8] == 'width 5" pipe'
+    assert [k for k, r in sorted(parsed.items()) if r["status"] == "accepted"] == [
+        ("s", 1), ("s", 2), ("s", 5), ("u", 1), ("u", 3), ("u", 5)]
+    assert parsed["s", 3]["record"] == stray[2] + "\n" + stray[3]
+    assert parsed["u", 2]["record"] == unclosed[1] and parsed["u", 2]["status"] == "rejected"
