@@ -2,8 +2,9 @@
 
 The jobs never change session settings themselves; a deployment calls
 :func:`configure_for_input` once, before running jobs, with the folder of raw
-tables. It sizes the shuffle so that each reduce task handles about
-``target_partition_bytes`` of input and turns on adaptive execution, which
+tables. It gives small inputs one shuffle partition per ``target_partition_bytes``
+and large ones a fixed number of tasks per core, since the number of shuffle blocks
+grows with the square of the partitions, and turns on adaptive execution, which
 coalesces small partitions, splits skewed ones and converts joins to
 broadcast joins only after measuring the smaller side at run time.
 """
@@ -15,6 +16,7 @@ import math
 from pyspark.sql import SparkSession
 
 DEFAULT_TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+TASKS_PER_CORE = 4
 
 
 def input_bytes(spark: SparkSession, path: str) -> int:
@@ -25,15 +27,16 @@ def input_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
 
 
-def shuffle_partitions_for(total_bytes: int, target_partition_bytes: int = DEFAULT_TARGET_PARTITION_BYTES,
+def shuffle_partitions_for(total_bytes: int, cores: int, target_partition_bytes: int = DEFAULT_TARGET_PARTITION_BYTES,
                            minimum: int = 8) -> int:
-    """Shuffle partitions so each holds about ``target_partition_bytes`` of input."""
-    return max(minimum, math.ceil(total_bytes / target_partition_bytes))
+    """One shuffle partition per ``target_partition_bytes`` of input, at most ``TASKS_PER_CORE`` for each core."""
+    return max(minimum, min(math.ceil(total_bytes / target_partition_bytes), TASKS_PER_CORE * cores))
 
 
-def scale_settings(total_bytes: int, target_partition_bytes: int = DEFAULT_TARGET_PARTITION_BYTES) -> dict[str, str]:
-    """Runtime SQL settings for an input of ``total_bytes``."""
-    partitions = shuffle_partitions_for(total_bytes, target_partition_bytes)
+def scale_settings(total_bytes: int, cores: int,
+                   target_partition_bytes: int = DEFAULT_TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Runtime SQL settings for an input of ``total_bytes`` on a cluster with ``cores``."""
+    partitions = shuffle_partitions_for(total_bytes, cores, target_partition_bytes)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -48,7 +51,7 @@ def scale_settings(total_bytes: int, target_partition_bytes: int = DEFAULT_TARGE
 def configure_for_input(spark: SparkSession, tables_dir: str,
                         target_partition_bytes: int = DEFAULT_TARGET_PARTITION_BYTES) -> dict[str, str]:
     """Apply :func:`scale_settings` for the raw tables under ``tables_dir``; returns what was set."""
-    settings = scale_settings(input_bytes(spark, tables_dir), target_partition_bytes)
+    settings = scale_settings(input_bytes(spark, tables_dir), spark.sparkContext.defaultParallelism, target_partition_bytes)
     for key, value in settings.items():
         spark.conf.set(key, value)
     return settings

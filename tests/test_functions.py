@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from crashframe.functions import temporal, text
 from crashframe.functions import (
     combine_date_time,
     day_name,
@@ -119,3 +120,10 @@ def test_floor_hundredths_is_exact(spark):
 def test_row_total_propagates_null(spark):
     df = spark.createDataFrame([(1, 2, 3), (1, None, 3), (2147483647, 1, 0)], "a int, b int, c int")
     assert [r[0] for r in df.select(row_total(["a", "b", "c"])).collect()] == [6, None, None]
+
+
+def test_trailing_line_breaks_are_not_exact(spark):
+    df = spark.createDataFrame([("09:05\n", "03.01.2022,14:05\n", "12\r", "01/02/2021\n")], "t string, dt string, n string, d string")
+    got = df.select(temporal.hour_of_hh_mm("t"), temporal.split_datetime("dt")[0], text.parse_digits("n"),
+                    temporal.parse_date("d")).first()
+    assert tuple(got) == (None, None, None, None)

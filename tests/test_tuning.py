@@ -8,9 +8,9 @@ from crashframe.sources.tuning import input_bytes, scale_settings, shuffle_parti
 
 
 def test_partitions_grow_with_input():
-    assert shuffle_partitions_for(0) == 8
-    assert shuffle_partitions_for(100 * 1024**4) == 409600
-    settings = scale_settings(10 * 1024**3)
+    assert shuffle_partitions_for(0, cores=4000) == 8
+    assert shuffle_partitions_for(100 * 1024**4, cores=4000) == 16000
+    settings = scale_settings(10 * 1024**3, cores=4000)
     assert settings["spark.sql.shuffle.partitions"] == "40"
     assert settings["spark.sql.adaptive.enabled"] == "true"
 
