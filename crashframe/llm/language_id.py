@@ -135,7 +135,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             yield pd.DataFrame([judge(t) for t in texts], columns=["lang_pred", "score"])
 
-    predict = F.pandas_udf(run, "lang_pred string, score double")
+    # Marked so, the prediction isn't run a second time for a filter on its result.
+    predict = F.pandas_udf(run, "lang_pred string, score double").asNondeterministic()
     return docs.select(*own, predict("text").alias("_p")).select(*own, "_p.lang_pred", "_p.score")
 
 

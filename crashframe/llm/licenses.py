@@ -80,9 +80,8 @@ def match_notices(notices: DataFrame, templates=TEMPLATES) -> DataFrame:
     own = frequencies(texts.withColumn("id", F.col("notice")), "id")
     forms = frequencies(known, "form", "license")
     both = own.select("term").unionByName(forms.select("term"))
-    total = F.broadcast(texts.agg((F.count("*") + len(templates)).alias("total")).withColumn("one", F.lit(1)))
-    idf = both.groupBy("term").agg(F.count("*").alias("df")).withColumn("one", F.lit(1)).join(total, "one").select(
-        "term", F.log(1 + F.col("total") / F.col("df")).alias("idf"))
+    total = texts.count() + len(templates)
+    idf = both.groupBy("term").agg(F.log(1 + F.lit(total) / F.count("*")).alias("idf"))
 
     def weighted(df: DataFrame, *keys: str) -> DataFrame:
         w = df.join(idf, "term").select(*keys, "term", (F.col("tf") * F.col("idf")).alias("weight"))
