@@ -27,6 +27,21 @@ def _count_where(cond: Column, weight: str | None) -> Column:
     return F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0)).cast("bigint")
 
 
+def month_lift(month_of_row: Column, month: int, weight: str | None = None) -> Column:
+    """Aggregate ``(n_month, n_dated, lift, holds)``: does ``month`` exceed the mean month?"""
+    n_month, n_dated = _count_where(month_of_row == month, weight), _count_where(month_of_row.isNotNull(), weight)
+    lift = F.when(n_dated > 0, (n_month * 12).cast("double") / n_dated)
+    return F.struct(n_month.alias("n_month"), n_dated.alias("n_dated"), lift.alias("lift"), (lift > 1).alias("holds"))
+
+
+def count_ratio(a: Column, b: Column, threshold: float, inclusive: bool = False, weight: str | None = None) -> Column:
+    """Aggregate ``(n_a, n_b, ratio, holds)``: do rows meeting ``a`` outnumber those meeting ``b``?"""
+    n_a, n_b = _count_where(a, weight), _count_where(b, weight)
+    ratio = F.when(n_b > 0, n_a.cast("double") / n_b)
+    holds = ratio >= threshold if inclusive else ratio > threshold
+    return F.struct(n_a.alias("n_a"), n_b.alias("n_b"), ratio.alias("ratio"), holds.alias("holds"))
+
+
 def check_month_lift(df: DataFrame, month: int, month_col: str | Column = "month", weight: str | None = None) -> DataFrame:
     """Does ``month`` exceed the mean month? ``lift = 12 * n_month / n_dated``, holds when > 1.
 
@@ -34,12 +49,7 @@ def check_month_lift(df: DataFrame, month: int, month_col: str | Column = "month
     counts rows with a month. ``lift`` and ``holds`` are NULL when it is 0.
     """
     m = F.col(month_col) if isinstance(month_col, str) else month_col
-    out = df.agg(
-        _count_where(m == month, weight).alias("n_month"),
-        _count_where(m.isNotNull(), weight).alias("n_dated"),
-    )
-    lift = F.when(F.col("n_dated") > 0, (F.col("n_month") * 12).cast("double") / F.col("n_dated"))
-    return out.withColumn("lift", lift).withColumn("holds", F.col("lift") > 1)
+    return df.agg(month_lift(m, month, weight).alias("figure")).select("figure.*")
 
 
 def check_ratio(df: DataFrame, a: Column, b: Column, threshold: float, inclusive: bool = False,
@@ -49,11 +59,7 @@ def check_ratio(df: DataFrame, a: Column, b: Column, threshold: float, inclusive
     ``ratio = n_a / n_b``; holds when ``ratio > threshold`` (``>=`` when
     ``inclusive``). Rows where a condition is NULL count in neither group.
     """
-    out = df.agg(_count_where(a, weight).alias("n_a"), _count_where(b, weight).alias("n_b"))
-    ratio = F.when(F.col("n_b") > 0, F.col("n_a").cast("double") / F.col("n_b"))
-    out = out.withColumn("ratio", ratio)
-    holds = F.col("ratio") >= threshold if inclusive else F.col("ratio") > threshold
-    return out.withColumn("holds", holds)
+    return df.agg(count_ratio(a, b, threshold, inclusive, weight).alias("figure")).select("figure.*")
 
 
 def check_rank(df: DataFrame, key: str, expected: Sequence, k: int = 1, end: str = "top",

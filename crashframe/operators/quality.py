@@ -8,10 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def unreadable(readers: Mapping[str, Column]) -> Column:
+    """Names of the raw columns whose value is not NULL while its cleaned value is."""
+    return F.array_compact(F.array(*[F.when(F.col(c).isNotNull() & parsed.isNull(), F.lit(c)) for c, parsed in readers.items()]))
+
+
 def bad_fields(df: DataFrame, readers: Mapping[str, Column], id_col: str, id_name: str) -> DataFrame:
     """Rows with at least one unreadable field, as ``<id_name>, bad_columns``.
 
@@ -19,9 +24,7 @@ def bad_fields(df: DataFrame, readers: Mapping[str, Column], id_col: str, id_nam
     the cleaned value; a field is bad when its raw value is not NULL but the
     cleaned value is NULL.
     """
-    flags = [F.when(F.col(c).isNotNull() & parsed.isNull(), F.lit(c)) for c, parsed in readers.items()]
-    listed = F.array_compact(F.array(*flags))
-    out = df.select(F.col(id_col).alias(id_name), listed.alias("bad_columns"))
+    out = df.select(F.col(id_col).alias(id_name), unreadable(readers).alias("bad_columns"))
     return out.where(F.size("bad_columns") > 0)
 
 
@@ -29,11 +32,12 @@ def repeated_ids(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
     """Ids on more than one row: ``crash_id, copies, versions``.
 
     ``copies`` counts the rows with the id and ``versions`` the distinct rows
-    among them over ``cols`` (NULL equal to NULL). Rows are first reduced to
-    distinct (id, row) pairs with a partial aggregation, so a hot id with many
-    identical repeats costs one row per task before the final count.
+    among them over ``cols`` (NULL equal to NULL). Only the id and a 128-bit digest of
+    each row are shuffled, not the row, and each task first merges its own repeats.
     """
-    distinct_rows = df.groupBy(F.col(id_col).alias("crash_id"), *[F.col(c) for c in cols if c != id_col]).agg(
+    missing = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in cols])  # hashes skip NULLs
+    digest = [F.xxhash64(missing, *cols).alias("_h1"), F.xxhash64(F.lit("second"), *cols, missing).alias("_h2")]
+    distinct_rows = df.select(F.col(id_col).alias("crash_id"), *digest).groupBy("crash_id", "_h1", "_h2").agg(
         F.count(F.lit(1)).alias("_copies")
     )
     per_id = distinct_rows.groupBy("crash_id").agg(
@@ -41,3 +45,26 @@ def repeated_ids(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("versions"),
     )
     return per_id.where(F.col("copies") > 1)
+
+
+def version_changes(df: DataFrame, id_col: str, order: Column, cols: Sequence[str], missing: str) -> DataFrame:
+    """How later versions of a record change each column: ``column_name, changed, filled, emptied``.
+
+    Every row is compared with the row of the same non-NULL id just before it in
+    ``order``. ``filled`` counts values that go from missing (NULL or the
+    ``missing`` marker) to known, ``emptied`` the reverse; both are also ``changed``.
+    Every column of ``cols`` gets a row.
+    """
+    before = F.lag(F.struct(*cols)).over(Window.partitionBy(id_col).orderBy(order))
+    pairs = df.where(F.col(id_col).isNotNull()).select(*cols, before.alias("_before")).where(F.col("_before").isNotNull())
+
+    def known(value: Column) -> Column:
+        return value.isNotNull() & (F.coalesce(value.cast("string"), F.lit(missing)) != missing)
+
+    def effects(c: str) -> Column:
+        new, old = F.col(c), F.col("_before")[c]
+        return F.struct(F.lit(c).alias("column_name"), F.count_if(~new.eqNullSafe(old)).alias("changed"),
+                        F.count_if(known(new) & ~known(old)).alias("filled"),
+                        F.count_if(known(old) & ~known(new)).alias("emptied"))
+
+    return pairs.agg(F.array(*[effects(c) for c in cols]).alias("rows")).select(F.inline("rows"))

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashframe.functions import floor_hundredths, is_decimal_text, is_zero_decimal
+from crashframe.functions import (
+    day_period_index,
+    day_period_label,
+    floor_hundredths,
+    hour_of_hh_mm,
+    is_decimal_text,
+    is_zero_decimal,
+)
 from crashframe.operators.columns import drop_missing, sentinel_to_null
 from crashframe.operators.frequencies import (
     preview,
@@ -16,7 +23,7 @@ from crashframe.operators.frequencies import (
     value_counts,
 )
 from crashframe.plans.cleaning import clean_nyc, nyc_totals_persons_only as totals_persons_only
-from crashframe.schemas import MISSING_MARKER
+from crashframe.schemas import MISSING_MARKER, NYC_FACTOR_COLUMNS
 from crashframe.sources.tables import load_nyc_raw, written
 from crashframe.sources.workspace import new_work_dir
 
@@ -176,3 +183,55 @@ def nyc_casualties_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame
         F.coalesce(F.sum("Total_injuries"), F.lit(0)).cast("bigint").alias("injuries"),
         F.coalesce(F.sum("Total_fatalities"), F.lit(0)).cast("bigint").alias("fatalities"),
     )
+
+
+def nyc_casualty_rates_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Injuries and fatalities per city crash in each four-hour period, with Serbian labels.
+
+    A crash whose total is unknown counts in ``crashes`` but neither raises nor
+    lowers that rate. Rows without a readable hour are left out.
+    """
+    cleaned = load_clean_nyc(spark, tables_dir, ["crash_time", "Total_injuries", "Total_fatalities"])
+    period = day_period_label(day_period_index(hour_of_hh_mm(F.col("crash_time"))))
+    return cleaned.withColumn("period", period).where(F.col("period").isNotNull()).groupBy("period").agg(
+        F.count(F.lit(1)).alias("crashes"),
+        F.coalesce(F.sum("Total_injuries"), F.lit(0)).cast("bigint").alias("injuries"),
+        F.coalesce(F.sum("Total_fatalities"), F.lit(0)).cast("bigint").alias("fatalities"),
+        F.avg("Total_injuries").alias("injuries_per_crash"),
+        F.avg("Total_fatalities").alias("fatalities_per_crash"),
+    )
+
+
+def factor_pairs(cleaned: DataFrame) -> DataFrame:
+    """Pairs of factors named on one crash: ``factor_a, factor_b, n, n_a, n_b, lift``.
+
+    A crash gives at most five factors, so at most ten pairs, whatever its
+    vehicles' order. One count serves the pairs, the single factors and all crashes
+    with a factor (the row with neither name).
+    """
+    factors = F.array_sort(F.array_distinct(F.filter(F.array(*NYC_FACTOR_COLUMNS), lambda f: f != MISSING_MARKER)))
+
+    def item(a: Column, b: Column) -> Column:
+        return F.struct(a.cast("string").alias("a"), b.cast("string").alias("b"))
+
+    nothing = F.lit(None)
+    pairs = F.flatten(F.transform("factors", lambda a, i: F.transform(
+        F.slice("factors", i + 2, F.size("factors")), lambda b: item(a, b))))
+    items = F.concat(F.array(item(nothing, nothing)), F.transform("factors", lambda a: item(a, nothing)), pairs)
+    known = cleaned.select(factors.alias("factors")).where(F.size("factors") > 0)
+    counts = known.select(F.explode(items).alias("i")).groupBy("i.a", "i.b").agg(F.count(F.lit(1)).alias("n"))
+    crashes = counts.where(F.col("a").isNull()).select("n").scalar()
+    single = counts.where(F.col("a").isNotNull() & F.col("b").isNull())
+    return (
+        counts.where(F.col("b").isNotNull())
+        .select(F.col("a").alias("factor_a"), F.col("b").alias("factor_b"), "n")
+        .join(single.select(F.col("a").alias("factor_a"), F.col("n").alias("n_a")), "factor_a")
+        .join(single.select(F.col("a").alias("factor_b"), F.col("n").alias("n_b")), "factor_b")
+        .select("factor_a", "factor_b", "n", "n_a", "n_b",
+                (F.col("n").cast("double") * crashes / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
+    )
+
+
+def nyc_factor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Causes that come together in one city crash, and how much more often than by chance."""
+    return factor_pairs(load_clean_nyc(spark, tables_dir, NYC_FACTOR_COLUMNS))

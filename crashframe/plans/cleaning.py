@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crashframe.functions import (
     combine_date_time,
+    hour_of_hh_mm,
     normalize_name,
     pad_time,
     parse_date,
@@ -55,7 +56,8 @@ def _nyc_column(name: str, strict: bool) -> Column:
     if name == "crash_date":
         return _checked(parse_date(raw), raw, name, strict)
     if name == "crash_time":
-        return pad_time(raw)
+        padded = pad_time(raw)
+        return F.when(_checked(hour_of_hh_mm(padded), raw, name, strict).isNotNull(), padded) if strict else padded
     if name in ("latitude", "longitude"):
         return _checked(parse_decimal(raw, "float"), raw, name, strict)
     if name in NYC_COUNT_COLUMNS:

@@ -1,9 +1,8 @@
 """The study's eight crash hypotheses as computed checks.
 
-Each feed is first reduced to a small profile: row counts per month, weekday,
-hour and the feed's categories. Every check reads only that profile, so a
-report over many claims scans each feed once; within one report the repeated
-profile aggregation is a single shuffle that Spark reuses across branches.
+A check counts the feed by the one column that its claim is about. The report
+over all claims counts by all of them at once, so it scans each feed once; the
+repeated aggregation is a single shuffle that Spark reuses across branches.
 
 | Claim | Statement | Rule |
 | --- | --- | --- |
@@ -25,10 +24,10 @@ from pyspark.sql import functions as F
 from crashframe.functions import day_name, hour_of_hh_mm
 from crashframe.operators.hypotheses import (
     both_hold,
-    check_month_lift,
     check_rank,
-    check_ratio,
+    count_ratio,
     format_figure,
+    month_lift,
 )
 from crashframe.plans.cleaning import clean_nyc, clean_srb
 from crashframe.schemas import (
@@ -47,75 +46,87 @@ WEEKEND_DAYS = ["Saturday", "Sunday"]
 LATE_EVENING_HOURS = [20, 21, 22, 23]
 
 
+def nyc_keys() -> dict[str, tuple[str, Column]]:
+    """What the city claims count by: each key's cleaned column and expression."""
+    return {
+        "month": ("crash_date", F.month("crash_date")),
+        "day_name": ("crash_date", day_name(F.col("crash_date"))),
+        "hour": ("crash_time", hour_of_hh_mm(F.col("crash_time"))),
+        "factor": ("contributing_factor_vehicle_1", F.col("contributing_factor_vehicle_1")),
+    }
+
+
+def srb_keys() -> dict[str, tuple[str, Column]]:
+    """What the national claims count by: each key's cleaned column and expression."""
+    return {
+        "month": ("crash_date", F.month("crash_date")),
+        "day_name": ("crash_date", day_name(F.col("crash_date"))),
+        "hour": ("timestamp", F.hour("timestamp")),
+        "damage": ("damage", F.col("damage")),
+        "broj_vozila": ("broj_vozila", F.col("broj_vozila")),
+    }
+
+
+def _profile(cleaned: DataFrame, keys: dict[str, tuple[str, Column]]) -> DataFrame:
+    counted = cleaned.select(*[value.alias(name) for name, (_, value) in keys.items()])
+    return counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
 def nyc_profile(nyc_clean: DataFrame) -> DataFrame:
     """City row counts ``n`` per month, day name, hour and first-vehicle factor."""
-    return (
-        nyc_clean.select(
-            F.month("crash_date").alias("month"),
-            day_name(F.col("crash_date")).alias("day_name"),
-            hour_of_hh_mm(F.col("crash_time")).alias("hour"),
-            F.col("contributing_factor_vehicle_1").alias("factor"),
-        )
-        .groupBy("month", "day_name", "hour", "factor")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return _profile(nyc_clean, nyc_keys())
 
 
 def srb_profile(srb_clean: DataFrame) -> DataFrame:
     """National row counts ``n`` per month, day name, hour, outcome and involvement."""
-    return (
-        srb_clean.select(
-            F.month("crash_date").alias("month"),
-            day_name(F.col("crash_date")).alias("day_name"),
-            F.hour("timestamp").alias("hour"),
-            "damage",
-            "broj_vozila",
-        )
-        .groupBy("month", "day_name", "hour", "damage", "broj_vozila")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-
-def load_profiles(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    nyc_columns = ["crash_date", "crash_time", "contributing_factor_vehicle_1"]
-    nyc = nyc_profile(clean_nyc(load_nyc_raw(spark, tables_dir), columns=nyc_columns))
-    srb_columns = ["crash_date", "damage", "broj_vozila", "timestamp"]
-    srb = srb_profile(clean_srb(load_srb_raw(spark, tables_dir), columns=srb_columns))
-    return nyc, srb
+    return _profile(srb_clean, srb_keys())
 
 
-def month_lift(profile: DataFrame, month: int) -> DataFrame:
-    return check_month_lift(profile, month, "month", weight="n")
+def nyc_counts(spark: SparkSession, tables_dir: str, *names: str) -> DataFrame:
+    """City row counts by the named keys (all when none is named), reading only their columns."""
+    keys = {name: key for name, key in nyc_keys().items() if not names or name in names}
+    return _profile(clean_nyc(load_nyc_raw(spark, tables_dir), columns=[c for c, _ in keys.values()]), keys)
 
 
-def weekday_ratio(profile: DataFrame) -> DataFrame:
-    d = F.col("day_name")
-    return check_ratio(profile, d.isin(*WORKING_DAYS), d.isin(*WEEKEND_DAYS), 1.0, weight="n")
+def srb_counts(spark: SparkSession, tables_dir: str, *names: str) -> DataFrame:
+    """National row counts by the named keys (all when none is named), reading only their columns."""
+    keys = {name: key for name, key in srb_keys().items() if not names or name in names}
+    return _profile(clean_srb(load_srb_raw(spark, tables_dir), columns=[c for c, _ in keys.values()]), keys)
 
 
-def peak_hour(profile: DataFrame) -> DataFrame:
-    return check_rank(profile, "hour", LATE_EVENING_HOURS, k=1, weight="n")
+#: Month claims: the month that must exceed the mean month.
+LIFT_RULES = {"H1": 7, "H2": 12}
+#: Ratio claims: key, values counted above and below the line, threshold, and whether meeting it is enough.
+RATIO_RULES = {
+    "H3": ("day_name", WORKING_DAYS, WEEKEND_DAYS, 1.0, False),
+    "H7": ("damage", [SRB_INJURED], [SRB_DAMAGE_ONLY], 2.0, True),
+}
+#: Rank claims by end of the ranking: key, number of leading places, and the values that must hold them.
+RANK_RULES = {
+    ("H4", "top"): ("factor", 1, NYC_ALCOHOL_OR_DRUG_FACTORS),
+    ("H5", "top"): ("hour", 1, LATE_EVENING_HOURS),
+    ("H6", "top"): ("day_name", 2, WEEKEND_DAYS),
+    ("H8", "top"): ("broj_vozila", 1, [SRB_TWO_OR_MORE_VEHICLES]),
+    ("H8", "bottom"): ("broj_vozila", 1, [SRB_PARKED_VEHICLE]),
+}
 
 
-def top_days(profile: DataFrame) -> DataFrame:
-    return check_rank(profile, "day_name", WEEKEND_DAYS, k=2, weight="n")
+def _lift(claim: str) -> Column:
+    return month_lift(F.col("month"), LIFT_RULES[claim], "n")
 
 
-def top_factor(profile: DataFrame) -> DataFrame:
-    return check_rank(profile, "factor", NYC_ALCOHOL_OR_DRUG_FACTORS, k=1, weight="n")
+def _ratio(claim: str) -> Column:
+    key, above, below, threshold, inclusive = RATIO_RULES[claim]
+    return count_ratio(F.col(key).isin(*above), F.col(key).isin(*below), threshold, inclusive, "n")
 
 
-def injury_ratio(profile: DataFrame) -> DataFrame:
-    d = F.col("damage")
-    return check_ratio(profile, d == SRB_INJURED, d == SRB_DAMAGE_ONLY, 2.0, inclusive=True, weight="n")
+def _figure(profile: DataFrame, figure: Column) -> DataFrame:
+    return profile.agg(figure.alias("figure")).select("figure.*")
 
 
-def involvement_extremes(profile: DataFrame) -> DataFrame:
-    top = check_rank(profile, "broj_vozila", [SRB_TWO_OR_MORE_VEHICLES], k=1, end="top", weight="n")
-    bottom = check_rank(profile, "broj_vozila", [SRB_PARKED_VEHICLE], k=1, end="bottom", weight="n")
-    return top.select(F.lit("top").alias("end"), "observed", "holds").unionByName(
-        bottom.select(F.lit("bottom").alias("end"), "observed", "holds")
-    )
+def _rank(profile: DataFrame, claim: str, end: str = "top") -> DataFrame:
+    key, k, expected = RANK_RULES[claim, end]
+    return check_rank(profile, key, expected, k=k, end=end, weight="n")
 
 
 def _by_region(nyc: DataFrame, srb: DataFrame) -> DataFrame:
@@ -124,89 +135,59 @@ def _by_region(nyc: DataFrame, srb: DataFrame) -> DataFrame:
 
 def check_july_lift_nyc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """H1: do city crashes in July exceed the mean month?"""
-    return month_lift(load_profiles(spark, tables_dir)[0], 7)
+    return _figure(nyc_counts(spark, tables_dir, "month"), _lift("H1"))
 
 
 def check_december_lift_srb(spark: SparkSession, tables_dir: str) -> DataFrame:
     """H2: do national crashes in December exceed the mean month (whole feed)?"""
-    return month_lift(load_profiles(spark, tables_dir)[1], 12)
+    return _figure(srb_counts(spark, tables_dir, "month"), _lift("H2"))
 
 
 def check_weekday_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """H3 per region: working-day crashes / weekend crashes > 1, on real weekdays."""
-    nyc, srb = load_profiles(spark, tables_dir)
-    return _by_region(weekday_ratio(nyc), weekday_ratio(srb))
+    return _by_region(_figure(nyc_counts(spark, tables_dir, "day_name"), _ratio("H3")),
+                      _figure(srb_counts(spark, tables_dir, "day_name"), _ratio("H3")))
 
 
 def check_top_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """H4: is the most frequent first-vehicle factor alcohol or drugs?"""
-    return top_factor(load_profiles(spark, tables_dir)[0])
+    return _rank(nyc_counts(spark, tables_dir, "factor"), "H4")
 
 
 def check_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """H5 per region: does the busiest hour lie in 20-23?"""
-    nyc, srb = load_profiles(spark, tables_dir)
-    return _by_region(peak_hour(nyc), peak_hour(srb))
+    return _by_region(_rank(nyc_counts(spark, tables_dir, "hour"), "H5"), _rank(srb_counts(spark, tables_dir, "hour"), "H5"))
 
 
 def check_top_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """H6 per region: are the two busiest days Saturday and Sunday?"""
-    nyc, srb = load_profiles(spark, tables_dir)
-    return _by_region(top_days(nyc), top_days(srb))
+    return _by_region(_rank(nyc_counts(spark, tables_dir, "day_name"), "H6"),
+                      _rank(srb_counts(spark, tables_dir, "day_name"), "H6"))
 
 
 def check_injury_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """H7: are national injury crashes at least double the damage-only ones?"""
-    return injury_ratio(load_profiles(spark, tables_dir)[1])
+    return _figure(srb_counts(spark, tables_dir, "damage"), _ratio("H7"))
 
 
 def check_involvement_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """H8: is 'two or more vehicles' the commonest national kind and 'parked vehicle' the rarest?"""
-    return involvement_extremes(load_profiles(spark, tables_dir)[1])
+    counts = srb_counts(spark, tables_dir, "broj_vozila")
+    ends = [_rank(counts, "H8", end).select(F.lit(end).alias("end"), "observed", "holds") for end in ("top", "bottom")]
+    return ends[0].unionByName(ends[1])
 
 
 def _figures(nyc: DataFrame, srb: DataFrame) -> DataFrame:
     """Lift and ratio claims (H1, H2, H3, H7) from one conditional aggregation per profile."""
+    def judged(profile: DataFrame, region: str, figures: dict[str, tuple[Column, str]]) -> DataFrame:
+        counted = profile.agg(*[figure.alias(claim) for claim, (figure, _) in figures.items()])
+        return counted.select(F.inline(F.array(*[
+            F.struct(F.lit(claim).alias("hypothesis"), F.lit(region).alias("region"),
+                     format_figure(F.col(claim)[value]).alias("observed"), F.col(claim)["holds"].alias("holds"))
+            for claim, (_, value) in figures.items()])))
 
-    def total(cond) -> Column:
-        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("double")
-
-    day = F.col("day_name")
-
-    def lift(month: int) -> Column:
-        dated = total(F.col("month").isNotNull())
-        return F.when(dated > 0, total(F.col("month") == month) * 12 / dated)
-
-    def ratio(a, b) -> Column:
-        return F.when(total(b) > 0, total(a) / total(b))
-
-    def item(h: str, region: str, value: Column, threshold: float, inclusive: bool) -> Column:
-        holds = value >= threshold if inclusive else value > threshold
-        return F.struct(F.lit(h).alias("hypothesis"), F.lit(region).alias("region"),
-                        format_figure(value).alias("observed"), holds.alias("holds"))
-
-    working, weekend = day.isin(*WORKING_DAYS), day.isin(*WEEKEND_DAYS)
-    nyc_rows = nyc.agg(F.array(
-        item("H1", NYC, lift(7), 1.0, False),
-        item("H3", NYC, ratio(working, weekend), 1.0, False),
-    ).alias("rows"))
-    damage = F.col("damage")
-    srb_rows = srb.agg(F.array(
-        item("H2", SRB, lift(12), 1.0, False),
-        item("H3", SRB, ratio(working, weekend), 1.0, False),
-        item("H7", SRB, ratio(damage == SRB_INJURED, damage == SRB_DAMAGE_ONLY), 2.0, True),
-    ).alias("rows"))
-    return nyc_rows.unionByName(srb_rows).select(F.inline("rows"))
-
-
-# Rank claims: (hypothesis, end, k, expected keys as text).
-_RANK_CLAIMS = {
-    ("H4", "top"): (1, NYC_ALCOHOL_OR_DRUG_FACTORS),
-    ("H5", "top"): (1, [str(h) for h in LATE_EVENING_HOURS]),
-    ("H6", "top"): (2, WEEKEND_DAYS),
-    ("H8", "top"): (1, [SRB_TWO_OR_MORE_VEHICLES]),
-    ("H8", "bottom"): (1, [SRB_PARKED_VEHICLE]),
-}
+    return judged(nyc, NYC, {"H1": (_lift("H1"), "lift"), "H3": (_ratio("H3"), "ratio")}).unionByName(
+        judged(srb, SRB, {"H2": (_lift("H2"), "lift"), "H3": (_ratio("H3"), "ratio"), "H7": (_ratio("H7"), "ratio")}))
 
 
 def _ranked_claims(spark: SparkSession, nyc: DataFrame, srb: DataFrame) -> DataFrame:
@@ -242,10 +223,10 @@ def _ranked_claims(spark: SparkSession, nyc: DataFrame, srb: DataFrame) -> DataF
 
     k = F.lit(1)
     expected = F.array().cast("array<string>")
-    for (h, end), (rank_k, keys) in _RANK_CLAIMS.items():
+    for (h, end), (_, rank_k, keys) in RANK_RULES.items():
         here = (F.col("hypothesis") == h) & (F.col("end") == end)
         k = F.when(here, F.lit(rank_k)).otherwise(k)
-        expected = F.when(here, F.array(*[F.lit(x) for x in keys])).otherwise(expected)
+        expected = F.when(here, F.array(*[F.lit(str(x)) for x in keys])).otherwise(expected)
     order = F.when(F.col("end") == "top", -F.col("n")).otherwise(F.col("n"))
     rank = F.rank().over(Window.partitionBy("hypothesis", "end", "region").orderBy(order))
     observed = (
@@ -296,4 +277,4 @@ def hypothesis_report(nyc_profile_df: DataFrame, srb_profile_df: DataFrame) -> D
 
 def hypothesis_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluate all eight hypotheses over the feeds in ``tables_dir``."""
-    return hypothesis_report(*load_profiles(spark, tables_dir))
+    return hypothesis_report(nyc_counts(spark, tables_dir), srb_counts(spark, tables_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashframe.functions import day_period_index, day_period_label
 from crashframe.operators.frequencies import (
     distinct_values,
     grouped_value_counts,
@@ -13,6 +14,7 @@ from crashframe.operators.frequencies import (
     top_k,
 )
 from crashframe.plans.cleaning import clean_srb
+from crashframe.schemas import SRB_INJURED, SRB_KILLED
 from crashframe.sources.tables import load_srb_raw, written
 from crashframe.sources.workspace import new_work_dir
 
@@ -74,3 +76,16 @@ def srb_crashes_by_directorate(spark: SparkSession, tables_dir: str) -> DataFram
     """
     out = share_of_all_rows(load_clean_srb(spark, tables_dir, ["policijska_uprava"]), "policijska_uprava")
     return out.select("policijska_uprava", "n", "pct")
+
+
+def srb_outcome_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Injury and fatal crashes, and their share of all crashes, in each four-hour period."""
+    cleaned = load_clean_srb(spark, tables_dir, ["timestamp", "damage"]).where(F.col("timestamp").isNotNull())
+    period = day_period_label(day_period_index(F.hour("timestamp")))
+    counts = cleaned.groupBy(period.alias("period")).agg(
+        F.count(F.lit(1)).alias("crashes"),
+        F.count_if(F.col("damage") == SRB_INJURED).alias("injury_crashes"),
+        F.count_if(F.col("damage") == SRB_KILLED).alias("fatal_crashes"),
+    )
+    return counts.select("*", (F.col("injury_crashes") * 100.0 / F.col("crashes")).cast("double").alias("injury_pct"),
+                         (F.col("fatal_crashes") * 100.0 / F.col("crashes")).cast("double").alias("fatal_pct"))

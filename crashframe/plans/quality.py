@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashframe.functions import (
@@ -21,20 +21,26 @@ from crashframe.operators.latest import (
     upsert_latest,
     with_delivery_order,
 )
-from crashframe.operators.quality import bad_fields, repeated_ids
+from crashframe.operators.quality import bad_fields, repeated_ids, version_changes
 from crashframe.plans.cleaning import clean_nyc, clean_srb
 from crashframe.plans.regions import load_stacked_calendar
-from crashframe.schemas import NYC, NYC_COUNT_COLUMNS, NYC_RAW_COLUMNS, SRB, SRB_RAW_COLUMNS
+from crashframe.schemas import (
+    MISSING_MARKER,
+    NYC,
+    NYC_CLEAN_COLUMNS,
+    NYC_COUNT_COLUMNS,
+    NYC_RAW_COLUMNS,
+    SRB,
+    SRB_CLEAN_COLUMNS,
+    SRB_RAW_COLUMNS,
+)
 from crashframe.sources.tables import load_nyc_raw, load_srb_raw, written
 from crashframe.sources.workspace import new_work_dir
 
 
-def nyc_bad_rows(raw: DataFrame) -> DataFrame:
-    """City rows with unreadable fields: ``collision_id`` (raw text) and ``bad_columns``.
-
-    Checked fields, in table order: date, time (after padding), coordinates,
-    the eight counts and the id.
-    """
+def nyc_readers() -> dict[str, Column]:
+    """Readers of the checked city fields, in table order: date, time (after padding),
+    coordinates, the eight counts and the id."""
     readers = {
         "crash_date": parse_date(F.col("crash_date")),
         "crash_time": hour_from_time_text(F.col("crash_time")),
@@ -43,19 +49,27 @@ def nyc_bad_rows(raw: DataFrame) -> DataFrame:
     }
     readers.update({c: parse_digits(F.col(c), "int") for c in NYC_COUNT_COLUMNS})
     readers["collision_id"] = parse_digits(F.col("collision_id"), "bigint")
-    ordered = {c: readers[c] for c in NYC_RAW_COLUMNS if c in readers}
-    return bad_fields(raw, ordered, "collision_id", "collision_id")
+    return {c: readers[c] for c in NYC_RAW_COLUMNS if c in readers}
 
 
-def srb_bad_rows(raw: DataFrame) -> DataFrame:
-    """National rows with unreadable fields: ``id`` (raw ``_c0`` text) and ``bad_columns``."""
-    readers = {
+def srb_readers() -> dict[str, Column]:
+    """Readers of the checked national fields: id, date and time, coordinates."""
+    return {
         "_c0": parse_digits(F.col("_c0"), "bigint"),
         "_c3": split_datetime(F.col("_c3"))[0],
         "_c4": parse_decimal(F.col("_c4")),
         "_c5": parse_decimal(F.col("_c5")),
     }
-    return bad_fields(raw, readers, "_c0", "id")
+
+
+def nyc_bad_rows(raw: DataFrame) -> DataFrame:
+    """City rows with unreadable fields: ``collision_id`` (raw text) and ``bad_columns``."""
+    return bad_fields(raw, nyc_readers(), "collision_id", "collision_id")
+
+
+def srb_bad_rows(raw: DataFrame) -> DataFrame:
+    """National rows with unreadable fields: ``id`` (raw ``_c0`` text) and ``bad_columns``."""
+    return bad_fields(raw, srb_readers(), "_c0", "id")
 
 
 def quarantine_nyc_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,3 +171,12 @@ def current_crashes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dated.groupBy("region", month_start(F.col("crash_date")).alias("month_start")).agg(
         F.count(F.lit(1)).alias("crashes")
     )
+
+
+def correction_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and cleaned column: how often a later delivery of a crash changes, fills or empties it."""
+    nyc = version_changes(clean_nyc(with_delivery_order(load_nyc_raw(spark, tables_dir))), "collision_id",
+                          delivery_order(), [c for c in NYC_CLEAN_COLUMNS if c != "collision_id"], MISSING_MARKER)
+    srb = version_changes(clean_srb(with_delivery_order(load_srb_raw(spark, tables_dir))), "id",
+                          delivery_order(), [c for c in SRB_CLEAN_COLUMNS if c != "id"], MISSING_MARKER)
+    return nyc.select(F.lit(NYC).alias("region"), "*").unionByName(srb.select(F.lit(SRB).alias("region"), "*"))

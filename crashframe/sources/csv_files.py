@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import os
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crashframe.schemas import NYC_RAW_SCHEMA, SRB_RAW_SCHEMA
 
@@ -35,19 +37,35 @@ WRITE_OPTIONS = {**ROUND_TRIP_OPTIONS, "nullValue": "", "emptyValue": '""'}
 READ_OPTIONS = {**ROUND_TRIP_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
+def files_by_header(spark: SparkSession, path: str, sep: str = ",") -> list[tuple[list[str], list[str]]]:
+    """The distinct headers under ``path``, as column names, each with its files.
+
+    Names are lower-cased with ``_`` for spaces. Files without any line are left out.
+    """
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    top = lines.where("file_block_start = 0 and value != ''").select("value", "file_path", F.monotonically_increasing_id().alias("at"))
+    header = F.translate(F.lower(F.min_by("value", "at")), ' "', "_").alias("header")
+    grouped = top.groupBy("file_path").agg(header).groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+    return [(r["header"].split(sep), [unquote(f) for f in r["files"]]) for r in grouped.orderBy("header").collect()]
+
+
 def read_csv_header(spark: SparkSession, path: str, sep: str = ",", schema: StructType = NYC_RAW_SCHEMA) -> DataFrame:
-    """Read CSV files that start with a header; every column is read as declared (strings).
+    """Read CSV files that start with a header, placing each value by the name in its own file's header.
 
-    The header line is skipped; columns take the declared names in order.
-    Records may span lines inside quoted fields.
+    Files may order their columns differently and have further ones, which are
+    dropped; a file that lacks a column of ``schema`` is refused. Files with the same
+    header are read together. Records may span lines inside quoted fields.
     """
-    return (
-        spark.read.schema(schema)
-        .options(**READ_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .csv(path, header=True, sep=sep)
-    )
+    declared = {field.name: field for field in schema}
+    found = spark.createDataFrame([], schema)
+    for names, files in files_by_header(spark, path, sep):
+        lacking = [c for c in declared if c not in names]
+        if lacking:
+            raise ValueError(f"{files[0]} has no column {', '.join(lacking)}")
+        order = StructType([declared.get(c, StructField(c, StringType())) for c in names])
+        part = spark.read.schema(order).options(**READ_OPTIONS).option("multiLine", "true").csv(files, header=True, sep=sep)
+        found = found.unionByName(part.select(*declared))
+    return found
 
 
 def read_csv_headerless(spark: SparkSession, path: str, sep: str = ",", schema: StructType = SRB_RAW_SCHEMA) -> DataFrame:

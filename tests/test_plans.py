@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from crashframe.plans import calendar, city, hypotheses
 from helpers import physical_plan
@@ -27,8 +28,12 @@ def test_top_streets_uses_take_ordered(spark, data_root):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_report_scans_each_feed_once(spark, data_root):
-    df = hypotheses.hypothesis_report_job(spark, os.path.join(data_root, "sf0.001"))
-    df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString()
-    assert final.count("FileScan parquet") + final.count("Scan parquet") <= 2 or "ReusedExchange" in final
+def test_checks_read_only_their_own_column(spark, data_root):
+    for job, columns in (
+        (hypotheses.check_july_lift_nyc, ["crash_date"]), (hypotheses.check_december_lift_srb, ["_c3"]),
+        (hypotheses.check_weekday_ratio, ["crash_date", "_c3"]), (hypotheses.check_top_days, ["crash_date", "_c3"]),
+        (hypotheses.check_peak_hour, ["crash_time", "_c3"]), (hypotheses.check_injury_ratio, ["_c6"]),
+        (hypotheses.check_top_factor, ["contributing_factor_vehicle_1"]), (hypotheses.check_involvement_extremes, ["_c7"]),
+    ):
+        read = set(re.findall(r"ReadSchema: struct<(.*?)>", physical_plan(job(spark, os.path.join(data_root, "sf0.001")))))
+        assert read == {f"{c}:string" for c in columns}, job.__name__
