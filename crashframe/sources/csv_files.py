@@ -96,22 +96,24 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     ``mode='errorifexists'`` refuses an existing folder. The parts are first
     written to a hidden staging folder beside the target and then renamed into
     place, so a stopped job leaves no partial or doubled target and simply
-    runs again. ``mode='overwrite'`` replaces the folder.
+    runs again. ``mode='overwrite'`` replaces an existing folder once the new one is
+    complete; the old one stays beside it under a hidden name.
     """
-    spark = df.sparkSession
-    writer = df.write.options(**WRITE_OPTIONS).option("header", "true")
-    if mode == "overwrite":
-        writer.mode("overwrite").csv(path)
-        return
-    if mode != "errorifexists":
+    if mode not in ("errorifexists", "overwrite"):
         raise ValueError("mode must be 'errorifexists' or 'overwrite'")
-    if path_exists(spark, path):
+    spark = df.sparkSession
+    if mode == "errorifexists" and path_exists(spark, path):
         raise FileExistsError(f"{path} already exists")
     parent, name = os.path.split(path.rstrip("/"))
-    staging = os.path.join(parent, f".{name}.staging-{uuid.uuid4().hex}")
-    writer.mode("errorifexists").csv(staging)
+    attempt = uuid.uuid4().hex
+    staging = os.path.join(parent, f".{name}.staging-{attempt}")
+    df.write.options(**WRITE_OPTIONS).option("header", "true").mode("errorifexists").csv(staging)
     fs, source = _hadoop_fs(spark, staging)
     _, target = _hadoop_fs(spark, path)
+    if mode == "overwrite" and fs.exists(target):
+        _, replaced = _hadoop_fs(spark, os.path.join(parent, f".{name}.replaced-{attempt}"))
+        if not fs.rename(target, replaced):
+            raise OSError(f"could not replace {path}; the finished parts stay in {staging}")
     if not fs.rename(source, target):
         raise FileExistsError(f"could not publish {path}; the finished parts stay in {staging}")
 
