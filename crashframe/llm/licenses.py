@@ -113,7 +113,9 @@ def scan_licenses(files: DataFrame, templates=TEMPLATES) -> DataFrame:
     marked = files.select(*own, notice(F.col("text"), templates).alias("_notice"), directory.alias("_dir"))
     marked = written(spark, marked, new_work_dir(spark, "licenses"))  # texts are read once
     matched = match_notices(marked.select(F.col("_notice").alias("notice")), templates)
-    found = marked.join(matched, marked["_notice"] == matched["notice"], "left").drop("notice", "_notice")
+    # Most files have no notice; a key by path, which equals no notice, spreads them over all tasks.
+    key = F.coalesce(marked["_notice"], F.xxhash64("path").cast("string"))
+    found = marked.join(matched, key == matched["notice"], "left").drop("notice", "_notice")
 
     declared = found.where(F.col("path").rlike(LICENSE_FILE) & F.col("license").isNotNull()).groupBy("_dir").agg(
         F.min(F.struct((-F.col("similarity")).alias("far"), "license")).alias("best")).select(
