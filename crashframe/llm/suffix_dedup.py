@@ -1,12 +1,14 @@
 """Removal of byte strings that already start in an earlier document.
 
-The suffixes of all texts are compared to a fixed depth without ever being in
-one place. A sparse cover of sample positions is ranked first: every string of
-that depth contains a sample, and equal strings contain the same one. A sample
-seen once settles all suffixes it covers, as they tie with nothing. The others go
-to buckets by sample, and one bucket at a time is sorted. Memory is bounded by the
-size of a bucket, and a string common to many documents reaches its bucket once per
-block of documents, not once per document.
+The suffixes of all texts are sorted to a fixed depth without ever being in one
+place: they go to buckets, and one bucket at a time is sorted. Long ties within a
+bucket are settled by ranks, computed beforehand, of the suffixes at a difference
+cover of its positions, so memory is bounded by the size of a bucket.
+
+Equal strings share a bucket because it is chosen by a short sample inside them that
+depends on content alone. A string whose sample stands in one document only ties
+with nothing and stays out of the buckets. One common to many documents reaches its
+bucket once per block of documents, not once per document.
 """
 
 from __future__ import annotations
@@ -118,6 +120,12 @@ def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(keys[part[0]]), part
 
 
+def _steps(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each string of runs with these counts, its run and its place in it."""
+    run = np.repeat(np.arange(len(counts)), counts)
+    return run, np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     """Where a value differs from the one before it; true at the start."""
     return np.concatenate([[True], values[1:] != values[:-1]])[:len(values)]
@@ -200,17 +208,12 @@ def open_runs(docs: DataFrame, samples: DataFrame, parts: int, length: int) -> D
             often = np.isin(code >> np.uint64(24), known)
             text, start, count, code, at = (x[often] for x in (text, start, count, code, at))
             if len(text):
-                whole = rolling_hashes(raw, length)
-                content = mixed(whole[at] + mixed(whole[at + count - 1] + count.astype(np.uint64)))
-                found.append((text, start, count, code, content, _gathered(raw, at, count + length - 1)))
+                found.append((text, start, count, code, _gathered(raw, at, count + length - 1)))
         if found:
-            text, start, count, code, content, strings = (np.concatenate(x) for x in zip(*found))
+            text, start, count, code, strings = (np.concatenate(x) for x in zip(*found))
             doc = ids[text]
-            order = np.lexsort((doc, content))
-            lead = np.flatnonzero(_changes(content[order]))
-            least = np.empty_like(doc)
-            least[order] = np.repeat(doc[order][lead], np.diff(np.append(lead, len(order))))
             sizes = count + length - 1
+            least = _least_of_equals(_equal_runs(strings, count, sizes)[1], doc)
             offsets = np.cumsum(sizes) - sizes
 
             def add(bucket: int, at: np.ndarray, with_bytes: bool) -> None:
@@ -232,6 +235,85 @@ def open_runs(docs: DataFrame, samples: DataFrame, parts: int, length: int) -> D
     return docs.groupBy("block").cogroup(samples.groupBy("block")).applyInArrow(select, _RUNS)
 
 
+def _ranked(keys: np.ndarray) -> np.ndarray:
+    """The rank of each key among the distinct keys."""
+    order = np.argsort(keys)
+    ranks = np.empty(len(keys), np.uint64)
+    ranks[order] = np.cumsum(_changes(keys[order]))
+    return ranks
+
+
+def _words(raw: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position as a number that sorts like them; zeros follow the end."""
+    return np.ndarray(len(raw), ">u8", np.append(raw, np.zeros(8, np.uint8)), strides=1)
+
+
+def cover_ranks(raw: np.ndarray, depth: int) -> np.ndarray:
+    """Ranks of the suffixes of ``raw`` at the sample positions 3k and 3k + 1, compared to ``depth`` bytes.
+
+    The result has a row for each k. ``depth`` is 8 plus a multiple of three, so that
+    ranks of more bytes come from pairs of ranks of fewer: a sample position plus a
+    multiple of three is one again.
+    """
+    padded = np.append(raw, np.zeros(-len(raw) % 3, np.uint8))
+    ranks, done = _ranked(_words(padded).reshape(-1, 3)[:, :2].astype(np.uint64).reshape(-1)), 8
+    while done < depth:
+        step = min(done, depth - done) // 3 * 3
+        later = np.append(ranks[step // 3 * 2:], np.zeros(step // 3 * 2, np.uint64))[:len(ranks)]
+        ranks, done = _ranked(ranks << np.uint64(32) | later), done + step
+    return ranks.reshape(-1, 2)
+
+
+def _least_of_equals(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each entry the least value among those with the same key."""
+    order = np.argsort(keys)
+    lead = np.flatnonzero(_changes(keys[order]))
+    least = np.empty_like(values)
+    if len(lead):
+        least[order] = np.repeat(np.minimum.reduceat(values[order], lead), np.diff(np.append(lead, len(order))))
+    return least
+
+
+def least_documents(raw: np.ndarray, starts: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
+    """For each string of ``length`` bytes at ``starts``, the smallest document that has an equal one.
+
+    The strings are sorted by their first and last eight bytes. Most differ there;
+    the ranks of sample positions settle the others. These positions are a
+    difference cover modulo three: for any two strings, some offset below three is
+    a sample position in both. There the ranks decide all but the two to four bytes
+    before and behind, which are compared themselves.
+    """
+    least = doc.copy()
+    words = _words(raw)
+    ends = mixed(words[starts].astype(np.uint64)) + words[starts + length - 8]
+    order = np.argsort(ends)
+    lead = _changes(ends[order])
+    tied = np.sort(order[~(lead & np.append(lead[1:], True)[:len(lead)])])
+    # Only the bytes of tied strings are ranked.
+    at = starts[tied]
+    needed = np.cumsum(np.bincount(at, minlength=len(raw) + 1) - np.bincount(at + length, minlength=len(raw) + 1))[:-1] > 0
+    raw, at = raw[needed], (np.cumsum(needed) - 1)[at]
+    depth = 8 + (length - 10) // 3 * 3
+    ranks = cover_ranks(raw, depth)
+    for offset in range(3):
+        row, place = np.divmod(at + offset, 3)
+        sampled = np.flatnonzero(place < 2)
+        keys = ranks[row[sampled], place[sampled]]
+        for k in (*range(offset), *range(offset + depth, length)):
+            keys = keys << np.uint64(8) | raw[at[sampled] + k]
+        least[tied[sampled]] = np.minimum(least[tied[sampled]], _least_of_equals(keys, doc[tied[sampled]]))
+    return least
+
+
+def _equal_runs(raw: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One run of each content, and for every run which of these it equals."""
+    padded = np.zeros((len(sizes), 1 + int(sizes.max())), np.uint8)
+    padded[:, 0] = counts
+    padded[:, 1:][np.arange(padded.shape[1] - 1) < sizes[:, None]] = raw
+    _, first, same = np.unique(padded.view(f"S{padded.shape[1]}").reshape(-1), return_index=True, return_inverse=True)
+    return first, same
+
+
 def repeated_strings(runs: DataFrame, length: int) -> DataFrame:
     """Sort one bucket at a time and give the strings with a smaller document: ``block, rows, starts, counts``."""
     def settle(key: tuple, t: pa.Table) -> pa.Table:
@@ -242,16 +324,13 @@ def repeated_strings(runs: DataFrame, length: int) -> DataFrame:
             return done
         counts = _joined(t["counts"], np.uint8).astype(np.int64)
         sizes = counts + length - 1
-        raw = _joined(t["strings"], np.uint8)
-        run = np.repeat(np.arange(len(counts)), counts)
-        step = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
-        strings = rolling_hashes(raw, length)[(np.cumsum(sizes) - sizes)[run] + step]
-        doc = _joined(t["ids"], np.int64)[run]
-        order = np.argsort(strings, kind="stable")
-        lead = np.flatnonzero(_changes(strings[order]))
-        least = np.empty_like(doc)
-        least[order] = np.repeat(np.minimum.reduceat(doc[order], lead), np.diff(np.append(lead, len(order))))
-        hit = np.flatnonzero(doc > least)
+        raw, ids = _joined(t["strings"], np.uint8), _joined(t["ids"], np.int64)
+        run, step = _steps(counts)
+        # Whole runs that are equal are sorted once, for the smallest document that has them.
+        kept, same = _equal_runs(raw, counts, sizes)
+        owner, place = _steps(counts[kept])
+        least = least_documents(raw, (np.cumsum(sizes) - sizes)[kept][owner] + place, _least_of_equals(same, ids)[kept][owner], length)
+        hit = np.flatnonzero(ids[run] > least[(np.cumsum(counts[kept]) - counts[kept])[same[run]] + step])
         first = np.flatnonzero(_changes(hit - np.arange(len(hit))) | _changes(run[hit]))
         found = hit[first]
         lengths = np.diff(np.append(first, len(hit)))
@@ -283,7 +362,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool =
     maximal removed runs. Matches stay inside a document; repeats within one, or
     between rows of one id, don't count. A row without an id comes after all
     others. With ``whole_characters`` a character stays unless all its bytes go, so
-    ``kept`` is valid text. Strings are told apart by 64-bit hashes within their sample's bucket.
+    ``kept`` is valid text. Strings are compared by their bytes; hashes only choose buckets.
     Columns of ``docs`` with the new names are replaced.
     """
     own = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans", "block", "row_key")]

@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,21 @@ def test_cut_repeats_matches_brute_force(docs, monkeypatch, block):
         assert got[doc_id]["extra"] == "x"
 
 
+@pytest.mark.parametrize("length", [21, 22, 23, 50, 200])
+def test_cover_ranks_settle_long_ties(length):
+    rng = np.random.default_rng(length)
+    raw = rng.integers(97, 99, 3000).astype(np.uint8)
+    raw[1000:1600], raw[2001:2500], raw[2600:2900] = raw[100:700], raw[150:649], 0
+    starts = np.arange(len(raw) - length + 1)
+    doc = rng.integers(0, 9, len(starts))
+    strings, least = [raw[k:k + length].tobytes() for k in starts], {}
+    for string, d in zip(strings, doc):
+        least[string] = min(least.get(string, d), d)
+    assert suffix_dedup.least_documents(raw, starts, doc, length).tolist() == [least[s] for s in strings]
+    none = np.zeros(0, np.int64)
+    assert len(suffix_dedup.least_documents(raw, none, none, length)) == 0
+
+
 def test_whole_characters_stay_valid(docs):
     for row in suffix_dedup.cut_repeats(docs, whole_characters=True).collect():
         row["kept"].decode("utf-8")
