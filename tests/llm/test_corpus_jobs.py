@@ -182,6 +182,30 @@ def test_licenses_inherit_from_the_nearest_directory(spark):
                    "a/y.py": ("MIT", None), "a/d/z.py": ("Apache-2.0", "a"), "top.py": (None, None), None: (None, None)}
 
 
+#: Licence statements made up for the test, none a copy of a template.
+STATED = [
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("# it under the terms of the GNU Lesser General Public License as published by\n"
+     "# the Free Software Foundation; either version 2.1 of the License, or", "LGPL-2.1"),
+    ("You may copy it under version 2 of the GNU General Public License.", "GPL-2.0"), ("This tool is under the GPLv2.", "GPL-2.0"),
+    ("Released under the MIT License.", "MIT"), ("// SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause"),
+    ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"), ("Distributed under the Apache License 2.0", "Apache-2.0"),
+    ("Published under a Creative Commons Attribution-ShareAlike 3.0 Unported License", "CC-BY-SA-3.0"),
+    ("Permission is hereby granted, free of charge, to anyone obtaining a copy of this software and its documentation\n"
+     "to deal in the Software without restriction, including the rights to use, copy, modify, merge, publish and sell copies", "MIT"),
+    ("Licensed under the Quarry Public Terms, Version 2.0.", None), ("All rights reserved.", None)]
+
+
+def test_stated_licenses_are_not_inherited(spark):
+    rows = [("LICENSE", "Licensed under the Eclipse Public License 2.0"), ("w.py", "the license of a bird"), ("z.py", "Licensed as told in the LICENSE file.")]
+    expected = {"LICENSE": ("EPL-2.0", None), "w.py": ("EPL-2.0", ""), "z.py": ("EPL-2.0", "")}
+    for k, (wording, license) in enumerate(STATED):
+        rows += [(f"{k}/x.py", f"code\n{wording}\nmore code"), (f"{k}/a/LICENSE", wording), (f"{k}/a/b/y.py", "code")]
+        expected |= {f"{k}/x.py": (license, None), f"{k}/a/LICENSE": (license, None), f"{k}/a/b/y.py": (license, f"{k}/a")}
+    files = spark.createDataFrame(rows, "path string, text string")
+    assert {r["path"]: (r["license"], r["inherited_from"]) for r in licenses.scan_licenses(files).collect()} == expected
+
+
 def test_preferences_share_the_common_prefix(spark):
     # Chat turns made up for the test.
     kind = "conv_id long, turn int, role string, text string"
