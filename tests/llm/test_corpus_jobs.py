@@ -150,6 +150,18 @@ def test_held_out_accuracy(spark, data_root):
     assert scored.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def test_quality_tells_wording_of_equal_shape_apart(spark):
+    # Made-up texts; good and bad words have the same lengths, so only the words differ.
+    good, bad = "river stone light field quiet".split(), "bonus prize cheap click money".split()
+    rng = random.Random(5)
+    lengths = [[rng.randrange(5) for _ in range(80)] for _ in range(150)]
+    rows = [(2 * i + k, " ".join(words[n] for n in ns) + ".", 1 - k) for i, ns in enumerate(lengths) for k, words in enumerate((good, bad))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality_classifier.fit(docs.select("doc_id", "text"), docs.where("doc_id < 200").select("doc_id", "quality"))
+    held_out = quality_classifier.score_quality(docs.where("doc_id >= 200"), model).collect()
+    assert all(r["predicted"] == r["quality"] for r in held_out)
+
+
 def test_models_without_labels(spark, docs):
     none = spark.createDataFrame([], "doc_id long, quality int")
     scores = quality_classifier.score_quality(docs, quality_classifier.fit(docs, none)).collect()
