@@ -18,8 +18,15 @@ PASSAGE_BYTES = 200
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognizable language; a missing ``lang`` is filled in."""
-    judged = language_id.identify(docs, language_id.fit(docs)).where(F.col("lang_pred") != language_id.UNKNOWN)
+    """Drop documents without a recognizable language; a missing ``lang`` is filled in.
+
+    If no document names its language there is nothing to learn from: then only
+    texts that are NULL or have no letter go, and ``lang`` stays NULL.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(language_id.LETTERS))
+    judged = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
     return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

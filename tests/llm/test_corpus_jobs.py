@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crashframe.llm import (
     decontamination, language_id, licenses, mixing, near_dedup, preferences, quality_classifier, quality_rules,
     suffix_dedup, token_counts,
@@ -170,6 +171,11 @@ def test_models_without_labels(spark, docs):
     assert {r["lang_pred"] for r in language_id.identify(docs, model).collect()} == {"und"}
 
 
+def test_documents_stay_when_no_language_is_given(spark):
+    docs = spark.createDataFrame([(1, "a river", None), (2, None, None), (3, "12 !", None)], "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_identified(spark, docs, "").collect()] == [1]
+
+
 def test_flow_uses_overlapping_sources_before_repeating():
     # 'both' can serve either source, so neither has to repeat its own words.
     taken = mixing.route_words({("a",): 10, ("b",): 10, ("a", "b"): 20}, {"a": 25, "b": 15})
