@@ -28,6 +28,8 @@ MAX_WORDS = 5_000
 MAX_GRAMS = 3_000
 #: Words that one Python worker remembers the scores of.
 REMEMBERED_WORDS = 300_000
+#: N-grams of a long run of letters that are looked up at a time.
+PIECE = 10_000
 LETTERS = r"\p{L}+"
 
 
@@ -43,12 +45,16 @@ class LanguageModel:
         known = self.tables[0].get(word)
         if known is not None:
             return known
-        marked = f" {word[:100]} "  # the mean over a longer run of letters says no more
+        marked = f" {word} "
         for n in range(LONGEST_GRAM, 0, -1):
             grams = self.tables[n]
-            rows = [r for i in range(len(marked) - n + 1) if (r := grams.get(marked[i:i + n])) is not None]
-            if rows:
-                return np.mean(rows, axis=0)
+            total, found, end = 0.0, 0, len(marked) - n + 1
+            for start in range(0, end, PIECE):
+                rows = [r for i in range(start, min(start + PIECE, end)) if (r := grams.get(marked[i:i + n])) is not None]
+                if rows:
+                    total, found = total + np.sum(rows, axis=0), found + len(rows)
+            if found:
+                return total / found
         return np.zeros(len(self.languages))
 
 

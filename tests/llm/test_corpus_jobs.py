@@ -171,6 +171,12 @@ def test_models_without_labels(spark, docs):
     assert {r["lang_pred"] for r in language_id.identify(docs, model).collect()} == {"und"}
 
 
+def test_long_runs_of_letters_are_read_whole():
+    grams = {"a": np.array([0.0, -9.0]), "b": np.array([-9.0, 0.0])}
+    model = language_id.LanguageModel(["x", "y"], [{}, grams, {}, {}, {}])
+    assert np.allclose(model.word_scores("a" * 100 + "b" * 29_900), [-9 * 299 / 300, -9 / 300])
+
+
 def test_documents_stay_when_no_language_is_given(spark):
     docs = spark.createDataFrame([(1, "a river", None), (2, None, None), (3, "12 !", None)], "doc_id long, text string, lang string")
     assert [r["doc_id"] for r in corpus_pipeline.keep_identified(spark, docs, "").collect()] == [1]
