@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashframe.llm.text import fold, hash_sample
+from crashframe.llm.text import fold
 from crashframe.sources.tables import load_table
 
 UNKNOWN = "und"
@@ -58,15 +58,34 @@ class LanguageModel:
         return np.zeros(len(self.languages))
 
 
+def sample_languages(labelled: DataFrame, max_docs: int) -> DataFrame:
+    """About ``max_docs`` rows of ``labelled(doc_id, lang, ...)``, chosen by the hash of the id; all when there are fewer.
+
+    Each language has an equal share of the bound. One with fewer documents keeps
+    them all, and leaves the rest of its share to the others.
+    """
+    counts = sorted((r["n"], r["lang"]) for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect())
+    if sum(n for n, _ in counts) <= max_docs:
+        return labelled
+    limits, left = [], max_docs
+    for k, (n, lang) in enumerate(counts):
+        kept = min(n, max(left // (len(counts) - k), 1))
+        left -= kept
+        limits.append((lang, kept * 2**31 // n))
+    limit = labelled.sparkSession.createDataFrame(limits, "lang string, _limit long")
+    return labelled.join(F.broadcast(limit), "lang").where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) < F.col("_limit")).drop("_limit")
+
+
 def fit(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> LanguageModel:
     """Learn a model from ``docs(doc_id, text, lang)``; rows without a text or language are passed over.
 
-    A sample of about ``max_docs`` labelled documents is counted by Spark; only the
-    commonest ``MAX_WORDS`` words and ``MAX_GRAMS`` n-grams of each length per
-    language reach the driver.
+    A sample of about ``max_docs`` labelled documents, rare languages included, is
+    counted by Spark; only the commonest ``MAX_WORDS`` words and ``MAX_GRAMS`` n-grams
+    of each length per language reach the driver.
     """
     labelled = docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "text", "lang")
-    sample = hash_sample(labelled, "doc_id", max_docs)
+    sample = sample_languages(labelled, max_docs)
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0))).alias("part"))
     counted = words.groupBy("lang", "part").agg(F.count("*").alias("n"))
     marked = F.concat(F.lit(" "), F.col("part"), F.lit(" "))

@@ -177,6 +177,14 @@ def test_long_runs_of_letters_are_read_whole():
     assert np.allclose(model.word_scores("a" * 100 + "b" * 29_900), [-9 * 299 / 300, -9 / 300])
 
 
+def test_rare_languages_are_learned_from_a_sample(spark):
+    rows = [(i, "the river and the stone", "en") for i in range(3000)] + [(3000 + i, "der fluss und der stein", "de") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["lang"]: r["count"] for r in language_id.sample_languages(docs, 100).groupBy("lang").count().collect()}
+    assert kept["de"] == 3 and 50 < kept["en"] < 150
+    assert language_id.fit(docs, 100).languages == ["de", "en"]
+
+
 def test_documents_stay_when_no_language_is_given(spark):
     docs = spark.createDataFrame([(1, "a river", None), (2, None, None), (3, "12 !", None)], "doc_id long, text string, lang string")
     assert [r["doc_id"] for r in corpus_pipeline.keep_identified(spark, docs, "").collect()] == [1]
