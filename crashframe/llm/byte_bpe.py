@@ -17,13 +17,22 @@ from collections.abc import Callable
 import numpy as np
 
 #: Parts kept per Python worker, some 150 bytes each; beyond that the store starts anew.
-KNOWN_PARTS = 500_000
+KNOWN_PARTS = 1_200_000
 #: Longer parts are encoded each time.
 KNOWN_CHARS = 40
 
 _CUT = re.compile(r"(?<=\S)(?= )")
-_WIDE_GAP = re.compile(r"\s |\x00")
 _WORD = re.compile(r" ?\S+")
+#: A mark after one of these letters always begins a token of its own.
+_MARKED = re.compile(r" ?\S*[A-Za-zÀ-ÖØ-öø-ɏ][,.;:!?]")
+
+
+def _parts(text: str) -> list[str]:
+    """The text cut before every blank that follows a visible character."""
+    # Blanks and line feeds are the only white space of most texts; if no blank follows any, every blank is a cut.
+    if "  " in text or "\n " in text or not text.replace("\n", "").isprintable():
+        return _CUT.split(text)
+    return text.replace(" ", "\0 ").split("\0")
 
 
 class WordEncoder:
@@ -51,15 +60,17 @@ class WordEncoder:
             self.known.update((w, raw[4 * a:4 * b]) for w, a, b in zip(words, starts.tolist(), [*ends.tolist(), len(ids)]))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        # The short way cuts before every blank, which is the same while none follows white space.
-        cut = [_CUT.split(t) if _WIDE_GAP.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
+        cut = [_parts(t) for t in texts]
         if len(self.known) > KNOWN_PARTS:
             self.known = {}
-        new = set().union(*cut) - self.known.keys()
-        self._learn(list(new))
+        new = set().union(*cut).difference(self.known)
+        marked = [p for p in new if _MARKED.fullmatch(p)]
+        self._learn(list(new.difference(marked).union([p[:-1] for p in marked], ",.;:!?").difference(self.known)))
+        self.known.update([(p, self.known[p[:-1]] + self.known[p[-1]]) for p in marked])
         found = [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32) for parts in cut]
         for long in [p for p in new if len(p) > KNOWN_CHARS]:
-            del self.known[long]
+            self.known.pop(long, None)
+            self.known.pop(long[:-1], None)
         return found
 
 

@@ -32,7 +32,9 @@ SEQUENCE_TOKENS = 1024
 #: Id that ends every document.
 END_ID = 0
 #: Sequences that are filled together; more of them are balanced no better, but more slowly.
-BATCH_SEQUENCES = 256
+BATCH_SEQUENCES = 64
+#: Tokens by which full sequences differ at least; with less room than that to spare, sharing out isn't tried.
+UNEVENNESS = 4
 #: Characters of text that are encoded at once, besides the last text.
 BATCH_CHARS = 1_000_000
 
@@ -65,7 +67,7 @@ def difference(sizes: np.ndarray, bins: int) -> np.ndarray:
 
 def share_out(sizes: np.ndarray, room: int) -> np.ndarray:
     """The bin of every size in as few nearly equal bins as hold no more than ``room`` each."""
-    bins = max(-(-int(sizes.sum()) // room), 1)
+    bins = max(-(-int(sizes.sum()) // max(room - UNEVENNESS, 1)), 1)
     while True:
         placed = difference(sizes, bins)
         if len(sizes) == 0 or np.bincount(placed, sizes).max() <= room:
