@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # Unicode white space, plus the ASCII separators 0x1c-0x1f that Python's
 # str.split() also treats as white space.
 _WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
+# Words that start with a letter whose title case may differ from its upper case: sharp s, digraphs, ligatures and all
+# scripts after Latin but Cyrillic.
+_OWN_TITLE_CASE = r"(^| )[ßŉǄ-ǳ\u0250-\u03FF\u0530-\uFFFF]"
 # Optional minus, digits, then optionally a point and more digits.
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 DIGITS_TEXT = r"^[0-9]+\z"
@@ -31,7 +34,9 @@ def normalize_name(c) -> Column:
     case for the rest (``ČAČAK  novi`` -> ``Čačak Novi``). NULL stays NULL.
     """
     collapsed = F.trim(F.regexp_replace(as_column(c), _WHITESPACE_RUN, " "))
-    return F.initcap(collapsed)
+    by_word = F.transform(F.split(collapsed, " "), lambda w: F.concat(
+        F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, F.lit(2), F.length(w)))))
+    return F.when(collapsed.rlike(_OWN_TITLE_CASE), F.array_join(by_word, " ")).otherwise(F.initcap(collapsed))
 
 
 def pad_time(c) -> Column:

@@ -31,6 +31,12 @@ def _pct(n: Column, total: Column) -> Column:
     return n.cast("double") * 100 / total
 
 
+def _with_share(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each row's share of its ``by`` group; without groups the total is one number, so no key is moved for it."""
+    total = F.sum("n").over(Window.partitionBy(*by)) if by else counts.agg(F.sum("n")).scalar()
+    return counts.withColumn("pct", _pct(F.col("n"), total))
+
+
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """The distinct values of a column, NULL included as one row."""
     return df.select(col).distinct()
@@ -55,16 +61,14 @@ def share_of_all_rows(df: DataFrame, key: KeyLike, name: str | None = None, by:
     """
     k, name = _key(key, name)
     counts = df.select(*by, k).groupBy(*by, name).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy(*by))
-    return counts.withColumn("pct", _pct(F.col("n"), total)).where(F.col(name).isNotNull())
+    return _with_share(counts, by).where(F.col(name).isNotNull())
 
 
 def share_of_known_rows(df: DataFrame, key: KeyLike, name: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Counts per key with ``pct`` = 100 * n / rows whose key is known; sums to 100."""
     k, name = _key(key, name)
     counts = value_counts(df, k, name, by)
-    total = F.sum("n").over(Window.partitionBy(*by))
-    return counts.withColumn("pct", _pct(F.col("n"), total))
+    return _with_share(counts, by)
 
 
 def grouped_value_counts(df: DataFrame, group: KeyLike, key: KeyLike, group_name: str | None = None,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crashframe.plans.cleaning import clean_nyc, clean_srb
 from crashframe.schemas import NYC, NYC_CLEAN_SCHEMA, SRB, SRB_CLEAN_SCHEMA
-from crashframe.sources.csv_files import read_cleaned_csv, write_csv
+from crashframe.sources.csv_files import read_cleaned_csv, read_csv_headerless, write_csv
 from crashframe.sources.feed import FEEDS, accepted_records, file_summary, parse_feed, rejected_records
 from crashframe.sources.tables import load_feed_lines, load_nyc_raw, load_srb_raw, write_table, written
 from crashframe.sources.workspace import new_work_dir
@@ -79,3 +79,13 @@ def save_cleaned_srb_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = clean_srb(load_srb_raw(spark, tables_dir))
     return save_cleaned_csv(spark, cleaned, new_work_dir(spark, "save_cleaned_srb_csv"), SRB_CLEAN_SCHEMA)
 
+
+
+def clean_srb_files(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Clean the headerless national CSV files under ``path``, save the result as a CSV folder and return it typed.
+
+    Fields are placed by position and read as text; an empty one, quoted or not, is NULL.
+    """
+    raw = read_csv_headerless(spark, path)
+    raw = raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns])
+    return save_cleaned_csv(spark, clean_srb(raw), target, SRB_CLEAN_SCHEMA)

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashframe.functions import day_name, hour_of_hh_mm
+from crashframe.functions import day_name, hour_of_day, hour_of_hh_mm
 from crashframe.operators.hypotheses import (
     both_hold,
     check_rank,
@@ -61,7 +61,7 @@ def srb_keys() -> dict[str, tuple[str, Column]]:
     return {
         "month": ("crash_date", F.month("crash_date")),
         "day_name": ("crash_date", day_name(F.col("crash_date"))),
-        "hour": ("timestamp", F.hour("timestamp")),
+        "hour": ("timestamp", hour_of_day("timestamp")),
         "damage": ("damage", F.col("damage")),
         "broj_vozila": ("broj_vozila", F.col("broj_vozila")),
     }

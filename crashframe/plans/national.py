@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashframe.functions import day_period_index, day_period_label
+from crashframe.functions import day_period_index, day_period_label, hour_of_day
 from crashframe.operators.frequencies import (
     distinct_values,
     grouped_value_counts,
@@ -81,7 +81,7 @@ def srb_crashes_by_directorate(spark: SparkSession, tables_dir: str) -> DataFram
 def srb_outcome_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Injury and fatal crashes, and their share of all crashes, in each four-hour period."""
     cleaned = load_clean_srb(spark, tables_dir, ["timestamp", "damage"]).where(F.col("timestamp").isNotNull())
-    period = day_period_label(day_period_index(F.hour("timestamp")))
+    period = day_period_label(day_period_index(hour_of_day("timestamp")))
     counts = cleaned.groupBy(period.alias("period")).agg(
         F.count(F.lit(1)).alias("crashes"),
         F.count_if(F.col("damage") == SRB_INJURED).alias("injury_crashes"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashframe.functions import hour_of_hh_mm
+from crashframe.functions import hour_of_day, hour_of_hh_mm
 from crashframe.plans.cleaning import clean_nyc, clean_srb
 from crashframe.schemas import NYC, SRB
 from crashframe.sources.tables import load_nyc_raw, load_srb_raw
@@ -34,7 +34,7 @@ def srb_calendar(srb_clean: DataFrame) -> DataFrame:
     return srb_clean.select(
         F.lit(SRB).alias("region"),
         "crash_date",
-        F.hour("timestamp").alias("hour"),
+        hour_of_day("timestamp").alias("hour"),
         "id",
     )
 

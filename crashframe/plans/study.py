@@ -12,6 +12,7 @@ from crashframe.functions import (
     day_of_year,
     day_period_index,
     day_period_label,
+    hour_of_day,
     hour_of_hh_mm,
     iso_week,
     month_day_flag,
@@ -57,7 +58,7 @@ def study_report(nyc: DataFrame, srb: DataFrame) -> DataFrame:
     rows = categories(NYC, nyc, hour_of_hh_mm("crash_time"), {
         "nyc_crashes_by_borough": F.nullif(F.col("borough"), F.lit(MISSING_MARKER)),
         "nyc_crashes_by_factor": F.col("contributing_factor_vehicle_1"),
-    }).unionByName(categories(SRB, srb, F.hour("timestamp"), {
+    }).unionByName(categories(SRB, srb, hour_of_day("timestamp"), {
         "srb_crashes_by_severity": F.col("damage"), "srb_crashes_by_involvement": F.col("broj_vozila")}))
     counts = rows.groupBy("region", "report", "category").agg(F.count(F.lit(1)).alias("n"))
     counted = F.when(F.col("category").isNotNull() | ~F.col("report").isin(OF_KNOWN_ROWS), F.col("n"))

@@ -11,14 +11,18 @@ read back inside their field.
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crashframe.schemas import NYC_RAW_SCHEMA, SRB_RAW_SCHEMA
+from crashframe.sources.tables import written
+from crashframe.sources.workspace import new_work_dir
 
 # Options shared by writing and reading so that a round trip is exact.
 ROUND_TRIP_OPTIONS = {
@@ -36,36 +40,50 @@ WRITE_OPTIONS = {**ROUND_TRIP_OPTIONS, "nullValue": "", "emptyValue": '""'}
 # character) keeps the two apart, so only unquoted empty fields read as NULL.
 READ_OPTIONS = {**ROUND_TRIP_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
+#: Files whose headers are looked up at the same time.
+HEADER_JOBS = 16
 
-def files_by_header(spark: SparkSession, path: str, sep: str = ",") -> list[tuple[list[str], list[str]]]:
-    """The distinct headers under ``path``, as column names, each with its files.
 
-    Names are lower-cased with ``_`` for spaces. Files without any line are left out.
+def file_headers(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """``file_path, names`` for every file under ``path``: the column names in its first non-empty line.
+
+    Names are lower-cased with ``_`` for spaces; files without such a line are
+    left out. Each file gives its first line by a small job of its own, several at
+    a time, and is not read further however large it is.
     """
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
-    top = lines.where("file_block_start = 0 and value != ''").select("value", "file_path", F.monotonically_increasing_id().alias("at"))
-    header = F.translate(F.lower(F.min_by("value", "at")), ' "', "_").alias("header")
-    grouped = top.groupBy("file_path").agg(header).groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
-    return [(r["header"].split(sep), [unquote(f) for f in r["files"]]) for r in grouped.orderBy("header").collect()]
+    def first_line(file: str) -> Row | None:
+        plain = re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(file))
+        return spark.read.text(plain).where("value != ''").select("_metadata.file_path", "value").first()
+
+    with ThreadPoolExecutor(HEADER_JOBS) as pool:
+        found = [line for line in pool.map(first_line, spark.read.text(path).inputFiles()) if line]
+    names = F.split(F.translate(F.lower("value"), ' "\ufeff', "_"), re.escape(sep))
+    return spark.createDataFrame(found, "file_path string, value string").select("file_path", names.alias("names"))
 
 
 def read_csv_header(spark: SparkSession, path: str, sep: str = ",", schema: StructType = NYC_RAW_SCHEMA) -> DataFrame:
     """Read CSV files that start with a header, placing each value by the name in its own file's header.
 
     Files may order their columns differently and have further ones, which are
-    dropped; a file that lacks a column of ``schema`` is refused. Files with the same
-    header are read together. Records may span lines inside quoted fields.
+    dropped; a file that lacks a column of ``schema`` is refused. All files are read
+    in one scan, whatever their headers, and joined with the places of their columns:
+    a table of one row per file. Records may span lines inside quoted fields.
     """
-    declared = {field.name: field for field in schema}
-    found = spark.createDataFrame([], schema)
-    for names, files in files_by_header(spark, path, sep):
-        lacking = [c for c in declared if c not in names]
-        if lacking:
-            raise ValueError(f"{files[0]} has no column {', '.join(lacking)}")
-        order = StructType([declared.get(c, StructField(c, StringType())) for c in names])
-        part = spark.read.schema(order).options(**READ_OPTIONS).option("multiLine", "true").csv(files, header=True, sep=sep)
-        found = found.unionByName(part.select(*declared))
-    return found
+    wanted = schema.fieldNames()
+    headers = written(spark, file_headers(spark, path, sep), new_work_dir(spark, "csv_headers"))
+    columns = F.array(*[F.lit(c) for c in wanted])
+    lacking = headers.select("file_path", F.array_except(columns, "names").alias("lacking")).where(F.size("lacking") > 0)
+    refused = lacking.orderBy("file_path").first()
+    if refused:
+        raise ValueError(f"{unquote(refused['file_path'])} has no column {', '.join(refused['lacking'])}")
+    width = headers.agg(F.max(F.size("names"))).first()[0]
+    if width is None:
+        return spark.createDataFrame([], schema)
+    fields = StructType([StructField(f"_c{k}", StringType()) for k in range(width)])
+    lines = spark.read.schema(fields).options(**READ_OPTIONS).option("multiLine", "true").csv(path, header=True, sep=sep)
+    places = headers.select("file_path", F.transform(columns, lambda c: F.array_position("names", c).cast("int") - 1).alias("at"))
+    rows = lines.select(F.array(*fields.fieldNames()).alias("values"), "_metadata.file_path").join(places, "file_path", "left")
+    return rows.select(*[F.get("values", F.col("at")[k]).alias(c) for k, c in enumerate(wanted)])
 
 
 def read_csv_headerless(spark: SparkSession, path: str, sep: str = ",", schema: StructType = SRB_RAW_SCHEMA) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
+import random
 
 import pytest
 
 from crashframe.schemas import SRB_CLEAN_SCHEMA
-from crashframe.sources.csv_files import read_cleaned_csv, read_csv_header, read_csv_headerless, write_csv
+from crashframe.sources.csv_files import file_headers, read_cleaned_csv, read_csv_header, read_csv_headerless, write_csv
 from helpers import rows_of
 
 # Made-up cleaned rows with the text a CSV round trip tends to damage.
@@ -63,3 +65,30 @@ def test_raw_readers(spark, scratch_dir):
         fh.write('1,NIŠ,,"05.01.2022,04:00",20.1,43.3,x,y,"two\nlines"\n')
     row = read_csv_headerless(spark, headerless).collect()[0]
     assert row["_c2"] is None and row["_c3"] == "05.01.2022,04:00" and row["_c8"] == "two\nlines"
+
+
+def test_values_follow_their_own_header(spark, scratch_dir):
+    from pyspark.sql.types import StringType, StructField, StructType
+    schema = StructType([StructField(c, StringType()) for c in ("crash_date", "on_street_name")])
+    files = {"a b.csv": '\nCRASH DATE,ON STREET NAME\n1,"x,\n""y"""\n\n,""\n', "b.csv": "ON STREET NAME,EXTRA,CRASH DATE\nz,e,2\nshort\n",
+             "c.csv": "", "d.csv": "CRASH DATE,ON STREET NAME\n"}
+    for name, text in files.items():
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    got = read_csv_header(spark, scratch_dir, schema=schema)
+    assert rows_of(got) == rows_of(spark.createDataFrame([("1", 'x,\n"y"'), (None, ""), ("2", "z"), (None, "short")], schema))
+    with open(os.path.join(scratch_dir, "e.csv"), "w", encoding="utf-8") as fh:
+        fh.write("CRASH DATE,STREET\n1,2\n")
+    with pytest.raises(ValueError, match="e.csv has no column on_street_name"):
+        read_csv_header(spark, scratch_dir, schema=schema)
+
+
+def test_header_search_reads_only_the_start_of_a_file(spark, scratch_dir):
+    """A file damaged further on still gives its header, while reading it whole fails."""
+    rng = random.Random(1)
+    text = "CRASH DATE,B\n" + "".join(f"07/04/2021,{rng.getrandbits(300):x}\n" for _ in range(600_000))
+    with open(os.path.join(scratch_dir, "a.csv.gz"), "wb") as fh:
+        fh.write(gzip.compress(text.encode(), 1)[:-1_000_000])
+    assert [(r["names"]) for r in file_headers(spark, scratch_dir).collect()] == [["crash_date", "b"]]
+    with pytest.raises(Exception, match="(?i)eof|end of|input stream"):
+        spark.read.text(scratch_dir).agg({"value": "max"}).collect()
