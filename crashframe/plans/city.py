@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashframe.functions import (
@@ -22,6 +22,7 @@ from crashframe.operators.frequencies import (
     top_k_per_group,
     value_counts,
 )
+from crashframe.operators.latest import FILE_COL, ROW_COL, delivery_order, latest_rows, with_delivery_order
 from crashframe.plans.cleaning import clean_nyc, nyc_totals_persons_only as totals_persons_only
 from crashframe.schemas import MISSING_MARKER, NYC_FACTOR_COLUMNS
 from crashframe.sources.tables import load_nyc_raw, written
@@ -235,3 +236,26 @@ def factor_pairs(cleaned: DataFrame) -> DataFrame:
 def nyc_factor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Causes that come together in one city crash, and how much more often than by chance."""
     return factor_pairs(load_clean_nyc(spark, tables_dir, NYC_FACTOR_COLUMNS))
+
+
+def dangerous_intersections(nyc_clean: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` pairs of crossing streets with the most people killed, then injured, then crashes.
+
+    ``nyc_clean`` has each crash once. A pair counts whichever street a report names
+    first; crashes on an unknown street, or on the same one twice, are left out.
+    """
+    on, cross = F.col("on_street_name"), F.col("cross_street_name")
+    known = nyc_clean.where(~on.isin(MISSING_MARKER, "") & ~cross.isin(MISSING_MARKER, "") & (on != cross))
+    found = known.groupBy(F.least(on, cross).alias("street_a"), F.greatest(on, cross).alias("street_b")).agg(
+        F.count("*").alias("crashes"), F.coalesce(F.sum("Total_fatalities"), F.lit(0)).alias("fatalities"),
+        F.coalesce(F.sum("Total_injuries"), F.lit(0)).alias("injuries"))
+    order = [F.desc("fatalities"), F.desc("injuries"), F.desc("crashes"), F.asc("street_a"), F.asc("street_b")]
+    return found.orderBy(*order).limit(k).select(
+        F.row_number().over(Window.orderBy(*order)).alias("position"), "street_a", "street_b", "crashes", "fatalities", "injuries")
+
+
+def nyc_dangerous_intersections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty city intersections with the most people killed and injured, each crash in its current version."""
+    columns = ["collision_id", "on_street_name", "cross_street_name", "Total_fatalities", "Total_injuries", FILE_COL, ROW_COL]
+    delivered = clean_nyc(with_delivery_order(load_nyc_raw(spark, tables_dir)), columns=columns)
+    return dangerous_intersections(latest_rows(delivered, "collision_id", delivery_order()))
