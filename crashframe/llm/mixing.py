@@ -10,6 +10,7 @@ of a seeded hash.
 from __future__ import annotations
 
 from collections import defaultdict, deque
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,6 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 #: Slices of the hash order in which a pattern's words are summed first.
 SLICES = 4096
-#: Patterns that the flow may have: it is solved on the driver.
-MAX_PATTERNS = 20_000
 
 
 def source_targets(sizes: dict[str | None, int], weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> dict[str | None, float]:
@@ -48,13 +47,43 @@ def source_targets(sizes: dict[str | None, int], weights=WEIGHTS, max_repeats: i
     return targets
 
 
+def overlapping_groups(patterns: Iterable[tuple]) -> list[list[tuple]]:
+    """The patterns in groups that have no source in common."""
+    leader: dict[str | None, str | None] = {}
+
+    def lead(source: str | None) -> str | None:
+        while leader.setdefault(source, source) != source:
+            leader[source] = source = leader[leader[source]]
+        return source
+
+    patterns = list(patterns)
+    for first, *others in patterns:
+        for source in others:
+            leader[lead(source)] = lead(first)
+    groups = defaultdict(list)
+    for pattern in patterns:
+        groups[lead(pattern[0])].append(pattern)
+    return list(groups.values())
+
+
 def route_words(patterns: dict[tuple, int], quotas: dict[str | None, int], max_repeats: int = MAX_REPEATS) -> dict[tuple, int]:
     """Words to take from each membership pattern so that quotas fill at the least cost of repetition.
 
-    The k-th time that a pattern's words are taken costs k - 1 a word. Flow runs
-    from a start node through patterns and sources to an end node; each step
-    sends all it can along a cheapest path.
+    The k-th time that a pattern's words are taken costs k - 1 a word. Sources that
+    share no document don't affect each other: each such group has a flow of its
+    own, and a source that shares none at all fills its quota from its own words.
     """
+    taken: dict[tuple, int] = {}
+    for group in overlapping_groups(patterns):
+        if len(group) == 1 and len(group[0]) == 1:
+            taken[group[0]] = min(quotas[group[0][0]], max_repeats * patterns[group[0]])
+        else:
+            taken |= _flow({p: patterns[p] for p in group}, {s: quotas[s] for p in group for s in p}, max_repeats)
+    return taken
+
+
+def _flow(patterns: dict[tuple, int], quotas: dict[str | None, int], max_repeats: int) -> dict[tuple, int]:
+    """Cheapest flow from a start node through patterns and sources to an end node; each step fills a cheapest path."""
     start, end = "start", "end"
     capacity: dict[tuple, int] = {}
     cost: dict[tuple, int] = {}
@@ -97,7 +126,7 @@ def route_words(patterns: dict[tuple, int], quotas: dict[str | None, int], max_r
 
 def mix(docs: DataFrame, members: str = "members", weights=WEIGHTS, max_repeats: int = MAX_REPEATS,
         seed: int = 0) -> DataFrame:
-    """``docs`` with ``size``, ``taken`` and ``targets``, a map of its sources' targets as an array.
+    """``docs`` with ``size``, ``taken``, and for each of its sources in sorted order ``targets`` and ``source_sizes``.
 
     ``members`` is an array of the sources that a document belongs to (a NULL
     entry is the unnamed source; a NULL or empty array counts as only that). Size
@@ -105,10 +134,11 @@ def mix(docs: DataFrame, members: str = "members", weights=WEIGHTS, max_repeats:
     times. Each pattern's first documents in hash order are taken once more than
     the rest, so its sum is within one document of the flow's answer. Equal rows
     share a place in that order and may swap their takes; otherwise reruns agree.
-    Columns named ``size``, ``taken`` or ``targets`` are replaced.
+    Columns with the new names are replaced. One row per set of sources that occurs
+    together passes through the driver.
     """
     spark = docs.sparkSession
-    own = [c for c in docs.columns if c not in ("size", "taken", "targets")]
+    own = [c for c in docs.columns if c not in ("size", "taken", "targets", "source_sizes")]
     named = F.array_sort(F.array_distinct(F.col(members)))
     pattern = F.when(F.coalesce(F.size(members), F.lit(0)) > 0, named).otherwise(F.array(F.lit(None).cast("string")))
     order = F.xxhash64("doc_id", F.lit(seed))
@@ -117,9 +147,7 @@ def mix(docs: DataFrame, members: str = "members", weights=WEIGHTS, max_repeats:
 
     sums = sized.groupBy("_pattern", "_slice").agg(F.sum("size").alias("words"))
     sums = written(spark, sums, new_work_dir(spark, "mixing"))
-    found = sums.groupBy("_pattern").agg(F.sum("words").alias("words")).limit(MAX_PATTERNS + 1).collect()
-    if len(found) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} different sets of sources")
+    found = sums.groupBy("_pattern").agg(F.sum("words").alias("words")).collect()
     patterns = {tuple(r["_pattern"]): r["words"] for r in found}
     sizes: dict[str | None, int] = defaultdict(int)
     for p, words in patterns.items():
@@ -131,25 +159,25 @@ def mix(docs: DataFrame, members: str = "members", weights=WEIGHTS, max_repeats:
     targets = {s: t * total / whole if whole else 0.0 for s, t in targets.items()}
     taken = route_words(patterns, {s: round(t) for s, t in targets.items()}, max_repeats)
     plan = spark.createDataFrame(
-        [(list(p), taken[p] // max(words, 1), taken[p] - taken[p] // max(words, 1) * words, [targets[s] for s in p])
-         for p, words in patterns.items()],
-        "_pattern array<string>, _times long, _more long, targets array<double>")
+        [(list(p), taken[p] // max(words, 1), taken[p] - taken[p] // max(words, 1) * words, [targets[s] for s in p],
+          [sizes[s] for s in p]) for p, words in patterns.items()],
+        "_pattern array<string>, _times long, _more long, targets array<double>, source_sizes array<long>")
+    # Stored, the plan has a known size: Spark sends it to all tasks only if it is small.
+    plan = written(spark, plan, new_work_dir(spark, "mixing"))
 
     running = Window.partitionBy("_pattern").orderBy("_slice")
     before = sums.select("_pattern", "_slice", (F.sum("words").over(running) - F.col("words")).alias("_before"))
     # An array with a NULL entry equals itself as a join key, as groups do.
-    placed = sized.join(before, ["_pattern", "_slice"]).join(F.broadcast(plan), "_pattern")
+    placed = sized.join(before, ["_pattern", "_slice"]).join(plan, "_pattern")
     within = Window.partitionBy("_pattern", "_slice").orderBy("_order", "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     middle = F.col("_before") + F.sum("size").over(within) - F.col("size") / 2
     times = F.col("_times") + F.when(middle < F.col("_more"), 1).otherwise(0)
-    return placed.select(*own, "size", (times * F.col("size")).alias("taken"), "targets")
+    return placed.select(*own, "size", (times * F.col("size")).alias("taken"), "targets", "source_sizes")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a weighted mix of the sources takes from every document of ``documents``."""
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    mixed = mix(docs.select("doc_id", "text", "source", F.array("source").alias("members")))
-    totals = mixed.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return mixed.alias("m").join(F.broadcast(totals.alias("t")), F.col("m.source").eqNullSafe(F.col("t.source"))).select(
-        "doc_id", "size", "source_size", F.col("targets")[0].alias("target"), "taken")
+    mixed = mix(docs.withColumn("members", F.array("source")))
+    return mixed.select("doc_id", "size", F.col("source_sizes")[0].alias("source_size"), F.col("targets")[0].alias("target"), "taken")

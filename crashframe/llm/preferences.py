@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Turns that one output row holds at most; a longer conversation continues in further rows.
-TURNS_PER_ROW = 64
-
 
 def _header(message: Column) -> Column:
     return F.concat(F.lit("<|"), F.coalesce(message["role"], F.lit("unknown")), F.lit("|>\n"))
@@ -32,11 +29,9 @@ def _segments(turns: Column) -> Column:
 def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     """Pairs of conversations ``(conv_id, turn, role, text)`` with equal ids, formatted for preference training.
 
-    Returns ``conv_id, part, n_shared, prompt, chosen, rejected``. The prompt holds
-    the longest run of first turns equal in number, role and text; ``n_shared``
-    counts them. Completions are arrays of ``(text, learned)`` segments. Part k
-    holds turns 64k to 64k+63, so a conversation of any length stays in bounded
-    rows; nearly all have one part. Exact repeats of a turn count once; different
+    Returns one row per conversation, ``conv_id, n_shared, prompt, chosen, rejected``. The
+    prompt holds the longest run of first turns equal in number, role and text; ``n_shared``
+    counts them. Completions are arrays of ``(text, learned)`` segments. Exact repeats of a turn count once; different
     messages under one turn number follow each other by role and text. Turns
     without a number or conversation are left out. A conversation missing on one
     side has an empty completion there; two equal ones have two empty ones. Other
@@ -58,9 +53,9 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
         ordered = F.array_sort(F.collect_list(F.when(which, F.struct("turn", F.col(name).alias("messages")))))
         return F.flatten(F.transform(ordered, lambda t: t["messages"]))
 
-    rows = turns.join(splits, "conv_id").groupBy("conv_id", F.floor(F.col("turn") / TURNS_PER_ROW).alias("part")).agg(
+    rows = turns.join(splits, "conv_id").groupBy("conv_id").agg(
         F.sum(F.when(shared, 1).otherwise(0)).alias("n_shared"), gathered("chosen", shared).alias("prompt"),
         gathered("chosen", ~shared).alias("chosen"), gathered("rejected", ~shared).alias("rejected"))
     prompt = F.array_join(F.transform("prompt", lambda m: F.concat(_header(m), _body(m))), "")
-    return rows.select("conv_id", "part", "n_shared", prompt.alias("prompt"), _segments(F.col("chosen")).alias("chosen"),
+    return rows.select("conv_id", "n_shared", prompt.alias("prompt"), _segments(F.col("chosen")).alias("chosen"),
                        _segments(F.col("rejected")).alias("rejected"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -205,6 +207,45 @@ def test_mix_meets_targets(spark):
         assert abs(r["taken"] - r["target"]) <= 5 and r["most"] <= 3
 
 
+def cheapest(patterns: dict, quotas: dict, repeats: int) -> tuple[int, int]:
+    """Most words that any split of the patterns' words over their sources can place, and the least cost of that."""
+    best = {tuple(sorted(quotas.items())): 0}  # what is left of the quotas: least cost so far
+    for pattern, size in patterns.items():
+        found = {}
+        for left, cost in best.items():
+            for words in itertools.product(range(repeats * size + 1), repeat=len(pattern)):
+                rest = dict(left)
+                for source, n in zip(pattern, words):
+                    rest[source] -= n
+                taken = sum(words)
+                if taken <= repeats * size and min(rest.values()) >= 0:
+                    price = cost + sum(k // size for k in range(taken))
+                    key = tuple(sorted(rest.items()))
+                    found[key] = min(found.get(key, price), price)
+        best = found
+    least_left = min(sum(n for _, n in left) for left in best)
+    return least_left, min(cost for left, cost in best.items() if sum(n for _, n in left) == least_left)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_routes_are_cheapest(seed):
+    rng = random.Random(seed)
+    patterns = {p: rng.randrange(1, 4) for p in [("a",), ("b",), ("a", "b"), ("b", "c"), ("d",)] if rng.random() < 0.8}
+    quotas = {s: rng.randrange(6) for s in {s for p in patterns for s in p}}
+    taken = mixing.route_words(patterns, quotas, 2)
+    cost = sum(k // patterns[p] for p, n in taken.items() for k in range(n))
+    assert (sum(quotas.values()) - sum(taken.values()), cost) == cheapest(patterns, quotas, 2)
+
+
+def test_many_sources_are_settled_fast():
+    patterns = {(f"s{k}",): 1 + k % 50 for k in range(100_000)} | {("s1", "s2"): 40, ("s2", "s3"): 7}
+    targets = mixing.source_targets({s: patterns[s,] for (s, *rest) in patterns if not rest})
+    start = time.monotonic()
+    taken = mixing.route_words(patterns, {s: round(t) for s, t in targets.items()})
+    assert len(taken) == len(patterns) and time.monotonic() - start < 30
+    assert all(taken[s,] == round(targets[s]) for s in ("s0", "s4", "s99999"))
+
+
 def test_licenses_inherit_from_the_nearest_directory(spark):
     mit = "/* Licensed under the MIT License. */"
     rows = [("a/LICENSE", licenses.TEMPLATES[0][1]), ("a/b/COPYING", mit), ("a/b/c/x.py", "code"), ("a/y.py", "code\n" + mit),
@@ -250,6 +291,16 @@ def test_preferences_share_the_common_prefix(spark):
     assert got[2]["prompt"] == "" and got[2]["rejected"] == []
 
 
+def test_long_conversations_stay_whole(spark):
+    # Turns made up for the test.
+    turns = [(1, k, ["user", "assistant"][k % 2], f"turn {k}") for k in range(130)]
+    kind = "conv_id long, turn int, role string, text string"
+    other = spark.createDataFrame([*turns[:-1], (1, 129, "assistant", "worse")], kind)
+    [row] = preferences.format_preferences(spark.createDataFrame(turns, kind), other).collect()
+    assert row["n_shared"] == 129 and row["prompt"] == "".join(f"<|{r}|>\n{t}<|end|>\n" for _, _, r, t in turns[:-1])
+    assert row["chosen"][1]["text"] == "turn 129<|end|>\n" and row["rejected"][1]["text"] == "worse<|end|>\n"
+
+
 def test_digests_of_untouched_texts(docs):
     rows = by_id(suffix_dedup.cut_repeats(docs).select("doc_id", "n_removed", "text", F.sha2("kept", 256).alias("sha")))
     assert all(r["sha"] == hashlib.sha256((r["text"] or "").encode()).hexdigest() for r in rows.values() if not r["n_removed"])
