@@ -38,9 +38,11 @@ def read_keyed(spark: SparkSession, table_path: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def merge_keyed(incoming: DataFrame, key: Sequence[str], table_path: str, resolve: Callable[[DataFrame], DataFrame]) -> None:
+def merge_keyed(incoming: DataFrame, key: Sequence[str], table_path: str, resolve: Callable[[DataFrame], DataFrame]) -> list[int]:
     """Merge rows into the table; ``resolve`` picks, of old and new rows together, those to keep.
 
+    Returns the buckets that were rewritten.
+
     Rows are put into buckets by the hash of ``key``, whose columns must not be NULL,
     and ``resolve`` sees all rows of a key. The number of buckets follows from the size
     of the first merge.
@@ -63,6 +65,7 @@ def merge_keyed(incoming: DataFrame, key: Sequence[str], table_path: str, resolv
     folders = {r["bucket"]: r["folder"] for r in listed} | {b: f"{attempt}/_bucket={b}" for b in touched}
     write_version(spark.createDataFrame([(b, buckets, f) for b, f in folders.items()], _LIST).coalesce(1), table_path,
                   next_version(spark, table_path))
+    return sorted(touched)
 
 
 def replaced_folders(spark: SparkSession, table_path: str) -> list[str]:
