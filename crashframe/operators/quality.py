@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashframe.operators.latest import repeated_keys
+
 
 def unreadable(readers: Mapping[str, Column]) -> Column:
     """Names of the raw columns whose value is not NULL while its cleaned value is."""
@@ -53,10 +55,11 @@ def version_changes(df: DataFrame, id_col: str, order: Column, cols: Sequence[st
     Every row is compared with the row of the same non-NULL id just before it in
     ``order``. ``filled`` counts values that go from missing (NULL or the
     ``missing`` marker) to known, ``emptied`` the reverse; both are also ``changed``.
-    Every column of ``cols`` gets a row.
+    Every column of ``cols`` gets a row. Only the rows of repeated ids are moved and sorted.
     """
+    df = df.join(repeated_keys(df, [id_col]), id_col, "left_semi")
     before = F.lag(F.struct(*cols)).over(Window.partitionBy(id_col).orderBy(order))
-    pairs = df.where(F.col(id_col).isNotNull()).select(*cols, before.alias("_before")).where(F.col("_before").isNotNull())
+    pairs = df.select(*cols, before.alias("_before")).where(F.col("_before").isNotNull())
 
     def known(value: Column) -> Column:
         return value.isNotNull() & (F.coalesce(value.cast("string"), F.lit(missing)) != missing)

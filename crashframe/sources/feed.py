@@ -102,8 +102,9 @@ def assemble_records(lines: DataFrame, chunk_rows: int | None = None) -> DataFra
     # A line ends in the same state however it began, keeps the state, or swaps it.
     settles = F.col("_from_outside") == F.col("_from_inside")
     swaps = (F.col("_from_outside") & ~F.col("_from_inside")).cast("int")
-    counted = running_totals(ends, ["file_name"], "line_no", [
-        Running("_swaps", swaps, "sum", True), Running("_filled_before", nonempty, "sum", True)], **kw)
+    # Stored, so that the lines are not read and judged again for the second running total.
+    counted = written(spark, running_totals(ends, ["file_name"], "line_no", [
+        Running("_swaps", swaps, "sum", True), Running("_filled_before", nonempty, "sum", True)], **kw), new_work_dir(spark, "feed_lines"))
     # The last settling line before a line, with its state and the swaps up to it in the last bit.
     settled = F.when(settles, F.col("line_no") * 2 + (F.col("_from_outside").cast("int") + F.col("_swaps")) % 2)
     stated = running_total(counted, ["file_name"], "line_no", settled, "_settled", how="max", exclusive=True, **kw)
