@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashframe.llm.text import lower_ascii, window_hashes
+from crashframe.llm.text import lower_ascii, named_back, set_apart, window_hashes
 from crashframe.sources.tables import load_table
 
 WINDOW = 13
@@ -34,9 +34,10 @@ def benchmark_items(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``item_id`` (as text), ``_words`` and ``length``, the words of each of the item's windows.
 
     An item shorter than a window is one window of its own length. Items without
-    words or without an id are left out.
+    words are left out. An item without an id hits documents like any other, but isn't
+    listed among their items.
     """
-    items = benchmark.where("item_id is not null").select(
+    items = benchmark.select(
         F.col("item_id").cast("string").alias("item_id"), normalised_words(F.col("text")).alias("_words"))
     return items.where(F.size("_words") > 0).withColumn("length", F.least(F.size("_words"), F.lit(window)))
 
@@ -89,8 +90,9 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     NULL and empty texts have no words and are clean, and so is every document
     when the benchmark is empty.
     """
-    own = [c for c in docs.columns if c not in ("n_words", "n_hit", "item_ids", "hit_words", "contaminated")]
-    base = docs.select(*own, F.xxhash64("text").alias("text_key"))
+    docs, names = set_apart(docs, "doc_id", "text")
+    new = ("n_words", "n_hit", "item_ids", "hit_words", "contaminated")
+    base = docs.select("*", F.xxhash64("text").alias("text_key"))
     parts = base.select("doc_id", "text_key", normalised_words(F.col("text")).alias("_words"))
     covered = F.array_sort(F.array_distinct(F.flatten(F.collect_set(
         F.sequence(F.col("start"), F.col("start") + F.col("length") - 1)))))
@@ -101,7 +103,7 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
         per_doc.alias("h"), F.col("d.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.col("d.text_key") == F.col("h.text_key")), "left")
     n_hit = F.when(F.col("h.hit_words").isNull(), F.lit(0)).otherwise(F.size("h.hit_words")).cast("long")
     return joined.select(
-        *[F.col(f"d.`{c}`") for c in own], "d.n_words", n_hit.alias("n_hit"),
+        *[F.col(f"d.{now}").alias(c) for c, now in names.items() if c not in new], "d.n_words", n_hit.alias("n_hit"),
         F.coalesce("h.item_ids", F.array().cast("array<string>")).alias("item_ids"),
         F.coalesce("h.hit_words", F.array().cast("array<int>")).alias("hit_words"),
         ((n_hit > 0) & (20 * n_hit >= F.col("d.n_words"))).alias("contaminated"))
@@ -109,7 +111,8 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without its contaminated documents; the others keep their text."""
-    return mark_contaminated(docs, benchmark, window).where(~F.col("contaminated")).select(*docs.columns)
+    docs, names = set_apart(docs, "doc_id", "text")
+    return mark_contaminated(docs, benchmark, window).where(~F.col("contaminated")).select(*named_back(names))
 
 
 def cut_hit_words(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -118,10 +121,11 @@ def cut_hit_words(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     Such a text becomes its remaining normalised words joined by blanks; texts
     without a hit stay as they are.
     """
+    docs, names = set_apart(docs, "doc_id", "text")
     marked = mark_contaminated(docs, benchmark, window).withColumn("_words", normalised_words(F.col("text")))
     rest = F.filter("_words", lambda w, i: ~F.array_contains("hit_words", i + 1))
     text = F.when(F.col("n_hit") > 0, F.array_join(rest, " ")).otherwise(F.col("text"))
-    return marked.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    return marked.withColumn("text", text).select(*named_back(names))
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashframe.llm.text import fold
+from crashframe.llm.text import fold, named_back, set_apart
 from crashframe.sources.tables import load_table
 
 UNKNOWN = "und"
@@ -136,7 +136,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     0. Ties go to the first language by name. Columns of ``docs`` with the new
     names are replaced.
     """
-    own = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    docs, names = set_apart(docs, "text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -162,7 +162,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     # Marked so, the prediction isn't run a second time for a filter on its result.
     predict = F.pandas_udf(run, "lang_pred string, score double").asNondeterministic()
-    return docs.select(*own, predict("text").alias("_p")).select(*own, "_p.lang_pred", "_p.score")
+    return docs.select("*", predict("text").alias("_p")).select(*named_back(names, "lang_pred", "score"), "_p.lang_pred", "_p.score")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

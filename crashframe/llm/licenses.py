@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashframe.llm.text import once
+from crashframe.llm.text import named_back, once, set_apart
 from crashframe.sources.tables import written
 from crashframe.sources.workspace import new_work_dir
 
@@ -204,7 +204,8 @@ def scan_licenses(files: DataFrame, templates=TEMPLATES) -> DataFrame:
     columns of ``files`` with the new names are replaced.
     """
     spark = files.sparkSession
-    own = [c for c in files.columns if c not in ("text", "license", "similarity", "inherited_from")]
+    files, names = set_apart(files, "path", "text")
+    own = [c for c in files.columns if c != "text"]
     directory = F.regexp_replace(F.regexp_extract("path", r"^((?:.*/)?)[^/]*$", 1), "/$", "")
     marked = files.select(*own, notice(F.col("text"), templates).alias("_notice"), directory.alias("_dir"))
     marked = written(spark, marked, new_work_dir(spark, "licenses"))  # texts are read once
@@ -227,5 +228,5 @@ def scan_licenses(files: DataFrame, templates=TEMPLATES) -> DataFrame:
         F.max(F.struct(F.length("above").alias("depth"), "above", "_inherited")).alias("_near"))
     joined = found.join(nearest, "_dir", "left")
     return joined.select(
-        *own, F.when(F.col("_states"), F.col("license")).otherwise(F.col("_near._inherited")).alias("license"), "similarity",
+        *named_back(names, "text", "license", "similarity", "inherited_from"), F.when(F.col("_states"), F.col("license")).otherwise(F.col("_near._inherited")).alias("license"), "similarity",
         F.when(~F.col("_states"), F.col("_near.above")).alias("inherited_from"))

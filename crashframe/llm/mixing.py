@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashframe.llm.text import word_count
+from crashframe.llm.text import named_back, set_apart, word_count
 from crashframe.sources.tables import load_table, written
 from crashframe.sources.workspace import new_work_dir
 
@@ -138,11 +138,11 @@ def mix(docs: DataFrame, members: str = "members", weights=WEIGHTS, max_repeats:
     together passes through the driver.
     """
     spark = docs.sparkSession
-    own = [c for c in docs.columns if c not in ("size", "taken", "targets", "source_sizes")]
+    docs, names = set_apart(docs, "doc_id", "text", members)
     named = F.array_sort(F.array_distinct(F.col(members)))
     pattern = F.when(F.coalesce(F.size(members), F.lit(0)) > 0, named).otherwise(F.array(F.lit(None).cast("string")))
     order = F.xxhash64("doc_id", F.lit(seed))
-    sized = docs.select(*own, word_count(F.col("text")).alias("size"), pattern.alias("_pattern"), order.alias("_order"))
+    sized = docs.select("*", word_count(F.col("text")).alias("size"), pattern.alias("_pattern"), order.alias("_order"))
     sized = sized.withColumn("_slice", F.pmod(F.shiftright("_order", 32), F.lit(SLICES)).cast("int"))
 
     sums = sized.groupBy("_pattern", "_slice").agg(F.sum("size").alias("words"))
@@ -173,6 +173,7 @@ def mix(docs: DataFrame, members: str = "members", weights=WEIGHTS, max_repeats:
         Window.unboundedPreceding, Window.currentRow)
     middle = F.col("_before") + F.sum("size").over(within) - F.col("size") / 2
     times = F.col("_times") + F.when(middle < F.col("_more"), 1).otherwise(0)
+    own = named_back(names, "size", "taken", "targets", "source_sizes")
     return placed.select(*own, "size", (times * F.col("size")).alias("taken"), "targets", "source_sizes")
 
 

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashframe.llm.text import fold, hash_sample
+from crashframe.llm.text import fold, hash_sample, named_back, set_apart
 from crashframe.sources.tables import load_table
 
 #: Bound of the labelled sample that the classifier keeps.
@@ -179,7 +179,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:
     without terms. Equal texts score alike. With no labels at all every score is
     0.5. Columns of ``docs`` with the new names are replaced.
     """
-    own = [c for c in docs.columns if c not in ("score", "predicted")]
+    docs, names = set_apart(docs, "text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -188,7 +188,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:
                      for k in range(0, len(texts), BLOCK)]
             yield pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
-    scored = docs.select(*own, F.pandas_udf(run, "double")("text").alias("score"))
+    scored = docs.select("*", F.pandas_udf(run, "double")("text").alias("score")).select(*named_back(names, "score", "predicted"), "score")
     return scored.withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashframe.llm.text import WORD, once, window_hashes, words
+from crashframe.llm.text import WORD, named_back, once, set_apart, window_hashes, words
 from crashframe.sources.tables import load_table
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -104,10 +104,11 @@ def filter_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     words and fail; repeated rows are judged alike. Columns of ``docs`` named as
     a measure are replaced by it.
     """
-    own = [c for c in docs.columns if c not in MEASURES]
-    measured = measure(docs.select(*own))
+    docs, names = set_apart(docs, "text")
+    measured = measure(docs)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & passes(rules))
+    judged = measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & passes(rules))
+    return judged.select(*named_back(names, *MEASURES), *MEASURES)
 
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words",

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from crashframe.llm.shingles import mixed
+from crashframe.llm.text import named_back, set_apart
 from crashframe.sources.tables import load_table
 
 LENGTH = 50
@@ -365,7 +366,8 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool =
     ``kept`` is valid text. Strings are compared by their bytes; hashes only choose buckets.
     Columns of ``docs`` with the new names are replaced.
     """
-    own = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans", "block", "row_key")]
+    docs, names = set_apart(docs, "doc_id", "text")
+    own = docs.columns
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, math.ceil(total / BLOCK_BYTES))
     row_key = F.xxhash64("doc_id", "text")
@@ -394,7 +396,9 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool =
 
     schema = StructType([docs.schema[c] for c in own] + [StructField("kept", BinaryType())] + [
         StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")])
-    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(cut, schema)
+    done = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(cut, schema)
+    new = ["kept", "n_bytes", "n_removed", "n_spans"]
+    return done.select(*named_back(names, *new), *new)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

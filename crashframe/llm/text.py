@@ -36,6 +36,17 @@ def once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def set_apart(docs: DataFrame, *used: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with every column but ``used`` renamed, so that none can clash with a helper column, and the new name of each."""
+    names = {c: c if c in used else f"own_{k}" for k, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def named_back(names: dict[str, str], *replaced: str) -> list[Column]:
+    """The columns of :func:`set_apart` under their old names, without those that are ``replaced``."""
+    return [F.col(now).alias(c) for c, now in names.items() if c not in replaced]
+
+
 def window_hashes(words: Column, length: int) -> Column:
     """An array with one hash for every window of ``length`` consecutive entries of ``words``.
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashframe.llm.text import named_back, set_apart
 from crashframe.sources.tables import load_table
 from crashframe.sources.workspace import new_work_dir
 
@@ -69,7 +70,7 @@ def count_tokens(docs: DataFrame, model_path: str, cache_path: str) -> DataFrame
     """
     spark = docs.sparkSession
     model, version = read_model(model_path)
-    own = [c for c in docs.columns if c not in ("n_bytes", "n_tokens", "over_limit")]
+    docs, names = set_apart(docs, "doc_id", "text")
     text = F.coalesce(F.col("text"), F.lit(""))
     digest = F.unhex(F.sha2(text.cast("binary"), 256))
     keyed = docs.select("doc_id", text.alias("text"), digest.alias("text_digest"))
@@ -86,9 +87,9 @@ def count_tokens(docs: DataFrame, model_path: str, cache_path: str) -> DataFrame
     texts = keyed.join(missing, same, "left_semi")
     encode_counts(texts, model, version).write.mode("append").parquet(cache_path)
 
-    sized = docs.select(*own, F.octet_length(text).cast("long").alias("n_bytes"), digest.alias("text_digest"))
+    sized = docs.select("*", F.octet_length(text).cast("long").alias("n_bytes"), digest.alias("text_digest"))
     return sized.join(stored(), "text_digest").select(
-        *own, "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+        *named_back(names, "n_bytes", "n_tokens", "over_limit"), "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None,
