@@ -6,6 +6,10 @@ options make a write-then-read round trip exact: quotes are doubled rather
 than backslash-escaped, leading and trailing spaces are kept, an empty field
 is NULL while an empty string is written quoted, and quoted line breaks are
 read back inside their field.
+
+Spark's own reader takes a file with quoted line breaks in one task, however large
+it is. Delivered files are therefore read as lines, in blocks, and their records put together
+from these (:func:`csv_records`); saved tables are cut into files of bounded length.
 """
 
 from __future__ import annotations
@@ -16,11 +20,12 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crashframe.schemas import NYC_RAW_SCHEMA, SRB_RAW_SCHEMA
+from crashframe.sources.feed import joined_lines, line_ends, line_states
 from crashframe.sources.tables import written
 from crashframe.sources.workspace import new_work_dir
 
@@ -42,6 +47,44 @@ READ_OPTIONS = {**ROUND_TRIP_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 #: Files whose headers are looked up at the same time.
 HEADER_JOBS = 16
+#: Bytes of a delivered file whose lines are scanned together for open quotes.
+CHUNK_BYTES = 1 << 26
+#: Rows of a saved CSV file, which is read by one task.
+ROWS_A_FILE = 250_000
+
+
+def csv_records(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """The records of all CSV files under ``path``: ``file_path, record, is_first``, large files in many tasks.
+
+    Lines end with a line feed, or with a carriage return before it where the first line of the file does.
+    Line breaks within quoted fields belong to their record, as line feeds. Empty lines between records are skipped.
+    """
+    with_commas = F.col("value") if sep == "," else F.translate(F.replace("value", F.lit(sep), F.lit("\x1f")), ",\x1f", "x,")
+    text = written(spark, spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path", F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"), *line_ends(F.regexp_replace(with_commas, "^\ufeff", ""))), new_work_dir(spark, "csv_lines"))
+    # A block has no more lines than bytes, so its first byte plus the lines before gives numbers in the order of the file.
+    number = F.col("start") + F.col("id") - F.col("first")
+    blocks = text.groupBy("file_path", "start").agg(
+        F.min("id").alias("first"), F.min(F.when(~F.col("line").isin("", "\r"), F.col("id"))).alias("filled"),
+        F.min_by(F.col("line").endswith("\r"), "id").alias("returns"))
+    file = Window.partitionBy("file_path")
+    blocks = written(spark, blocks.select(
+        "file_path", "start", "first", F.min("first").over(file).alias("file_name"),
+        F.min(F.col("start") + F.col("filled") - F.col("first")).over(file).alias("first_record"),
+        F.max(F.col("returns") & (F.col("start") == 0)).over(file).alias("returns")), new_work_dir(spark, "csv_blocks"))
+    lines = text.join(F.broadcast(blocks.select("file_path", "start", "first", "file_name")), ["file_path", "start"]).select(
+        "file_name", number.alias("line_no"), "_filled", "_from_outside", "_from_inside",
+        F.when(number == 0, F.regexp_replace("line", "^\ufeff", "")).otherwise(F.col("line")).alias("line"))
+    # Only the numbers of lines are shuffled to find the records of several lines; all other text stays where it is.
+    states = line_states(lines.drop("line"), [], chunk_rows=CHUNK_BYTES)
+    spanning = written(spark, states.where(F.col("inside") | F.col("stays_open")), new_work_dir(spark, "csv_spanning_lines"))
+    single = lines.join(spanning, ["file_name", "line_no"], "left_anti").select("file_name", "line_no", F.col("line").alias("record"))
+    several = joined_lines(lines.select("file_name", "line_no", "line").join(spanning, ["file_name", "line_no"]), chunk_rows=CHUNK_BYTES).drop("is_first")
+    files = blocks.select("file_name", "file_path", "first_record", "returns").distinct()
+    record = F.when(F.col("returns"), F.regexp_replace("record", "\r(\n|$)", "$1")).otherwise(F.col("record"))
+    return single.unionByName(several).join(F.broadcast(files), "file_name").select(
+        "file_path", record.alias("record"), (F.col("line_no") == F.col("first_record")).alias("is_first")).where("record != ''")
 
 
 def file_headers(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
@@ -66,7 +109,7 @@ def read_csv_header(spark: SparkSession, path: str, sep: str = ",", schema: Stru
 
     Files may order their columns differently and have further ones, which are
     dropped; a file that lacks a column of ``schema`` is refused. All files are read
-    in one scan, whatever their headers, and joined with the places of their columns:
+    together, whatever their headers, and joined with the places of their columns:
     a table of one row per file. Records may span lines inside quoted fields.
     """
     wanted = schema.fieldNames()
@@ -80,21 +123,17 @@ def read_csv_header(spark: SparkSession, path: str, sep: str = ",", schema: Stru
     if width is None:
         return spark.createDataFrame([], schema)
     fields = StructType([StructField(f"_c{k}", StringType()) for k in range(width)])
-    lines = spark.read.schema(fields).options(**READ_OPTIONS).option("multiLine", "true").csv(path, header=True, sep=sep)
+    records = csv_records(spark, path, sep).where(~F.col("is_first"))
+    lines = records.select("file_path", F.from_csv("record", fields.simpleString(), {**READ_OPTIONS, "sep": sep}).alias("fields"))
     places = headers.select("file_path", F.transform(columns, lambda c: F.array_position("names", c).cast("int") - 1).alias("at"))
-    rows = lines.select(F.array(*fields.fieldNames()).alias("values"), "_metadata.file_path").join(places, "file_path", "left")
+    rows = lines.select(F.array(*[F.col("fields")[c] for c in fields.fieldNames()]).alias("values"), "file_path").join(places, "file_path", "left")
     return rows.select(*[F.get("values", F.col("at")[k]).alias(c) for k, c in enumerate(wanted)])
 
 
 def read_csv_headerless(spark: SparkSession, path: str, sep: str = ",", schema: StructType = SRB_RAW_SCHEMA) -> DataFrame:
     """Read headerless CSV files into positional string columns ``_c0``, ``_c1``, ..."""
-    return (
-        spark.read.schema(schema)
-        .options(**READ_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .csv(path, header=False, sep=sep)
-    )
+    fields = F.from_csv("record", schema.simpleString(), {**READ_OPTIONS, "sep": sep})
+    return csv_records(spark, path, sep).select(fields.alias("fields")).select("fields.*")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -125,7 +164,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     parent, name = os.path.split(path.rstrip("/"))
     attempt = uuid.uuid4().hex
     staging = os.path.join(parent, f".{name}.staging-{attempt}")
-    df.write.options(**WRITE_OPTIONS).option("header", "true").mode("errorifexists").csv(staging)
+    df.write.options(**WRITE_OPTIONS).option("header", "true").option("maxRecordsPerFile", ROWS_A_FILE).mode("errorifexists").csv(staging)
     fs, source = _hadoop_fs(spark, staging)
     _, target = _hadoop_fs(spark, path)
     if mode == "overwrite" and fs.exists(target):

@@ -54,7 +54,7 @@ FEEDS = {
 
 def _ends_quoted(line: Column) -> Column:
     """Whether a line that begins outside any quoted field ends inside one."""
-    return F.regexp_replace(line, _CLOSED_FIELD, "x").rlike(_OPENING_QUOTE)
+    return F.contains(line, F.lit('"')) & F.regexp_replace(line, _CLOSED_FIELD, "x").rlike(_OPENING_QUOTE)
 
 
 def feed_of(file_name: Column) -> Column:
@@ -87,38 +87,37 @@ def split_fields(record: Column) -> tuple[Column, Column]:
     return F.transform(raw, unquote), well_formed
 
 
-def assemble_records(lines: DataFrame, chunk_rows: int | None = None) -> DataFrame:
-    """Group physical lines into CSV records: ``file_name, line_no, record, is_first``.
+def line_ends(line: Column) -> list[Column]:
+    """What :func:`line_states` needs to know of a line: whether it holds text, and how it ends for either beginning."""
+    return [(line != "").alias("_filled"), _ends_quoted(line).alias("_from_outside"), _ends_quoted(F.concat(F.lit('"'), line)).alias("_from_inside")]
 
-    ``line_no`` is the line where the record starts and ``is_first`` marks
-    the first record of its file. Empty lines outside a quoted field are
-    skipped; a quoted line break becomes a line feed.
+
+def line_states(ends: DataFrame, keep: list[str], **kw) -> DataFrame:
+    """How each line of ``file_name, line_no`` and :func:`line_ends` stands to quoted fields, stored with the columns ``keep``.
+
+    ``inside``: it begins in a quoted field; ``stays_open``: it ends in one; ``is_first``: the first non-empty
+    line of its file. Line numbers may have gaps.
     """
-    spark = lines.sparkSession
-    kw = {"chunk_rows": chunk_rows} if chunk_rows else {}
-    nonempty = (F.col("line") != "").cast("int")
-    ends = lines.select("file_name", "line_no", "line", _ends_quoted(F.col("line")).alias("_from_outside"),
-                        _ends_quoted(F.concat(F.lit('"'), F.col("line"))).alias("_from_inside"))
+    spark = ends.sparkSession
     # A line ends in the same state however it began, keeps the state, or swaps it.
     settles = F.col("_from_outside") == F.col("_from_inside")
     swaps = (F.col("_from_outside") & ~F.col("_from_inside")).cast("int")
     # Stored, so that the lines are not read and judged again for the second running total.
     counted = written(spark, running_totals(ends, ["file_name"], "line_no", [
-        Running("_swaps", swaps, "sum", True), Running("_filled_before", nonempty, "sum", True)], **kw), new_work_dir(spark, "feed_lines"))
+        Running("_swaps", swaps, "sum", True), Running("_filled_before", F.col("_filled").cast("int"), "sum", True)], **kw), new_work_dir(spark, "feed_lines"))
     # The last settling line before a line, with its state and the swaps up to it in the last bit.
     settled = F.when(settles, F.col("line_no") * 2 + (F.col("_from_outside").cast("int") + F.col("_swaps")) % 2)
     stated = running_total(counted, ["file_name"], "line_no", settled, "_settled", how="max", exclusive=True, **kw)
     inside = (F.coalesce(F.col("_settled"), F.lit(0)) + F.col("_swaps")) % 2 == 1
-    marked = written(spark, stated.select(
-        "file_name", "line_no", "line", inside.alias("inside"),
+    return written(spark, stated.select(
+        "file_name", "line_no", *keep, inside.alias("inside"),
         F.when(inside, F.col("_from_inside")).otherwise(F.col("_from_outside")).alias("stays_open"),
         # No field is open before the first non-empty line of a file.
-        ((F.col("_filled_before") == 0) & (F.col("line") != "")).alias("is_first")), new_work_dir(spark, "feed_lines"))
+        ((F.col("_filled_before") == 0) & F.col("_filled")).alias("is_first")), new_work_dir(spark, "feed_lines"))
 
-    whole = ~F.col("inside") & ~F.col("stays_open") & (F.col("line") != "")
-    single = marked.where(whole).select("file_name", "line_no", F.col("line").alias("record"), "is_first")
 
-    pieces = marked.where(F.col("inside") | F.col("stays_open"))
+def joined_lines(pieces: DataFrame, **kw) -> DataFrame:
+    """The records of lines that begin or end in a quoted field; those of a field that never closes stay single records."""
     start_line = F.when(~F.col("inside"), F.col("line_no"))
     pieces = running_total(pieces, ["file_name"], "line_no", start_line, "_record_line", how="max", **kw)
     closed = pieces.where(~F.col("stays_open")).select("file_name", "_record_line").distinct()
@@ -133,7 +132,21 @@ def assemble_records(lines: DataFrame, chunk_rows: int | None = None) -> DataFra
     )
     loose = pieces.join(closed, ["file_name", "_record_line"], "left_anti").where(F.col("line") != "").select(
         "file_name", "line_no", F.col("line").alias("record"), "is_first")
-    return single.unionByName(multi).unionByName(loose)
+    return multi.unionByName(loose)
+
+
+def assemble_records(lines: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+    """Group physical lines into CSV records: ``file_name, line_no, record, is_first``.
+
+    ``line_no`` is the line where the record starts and ``is_first`` marks
+    the first record of its file. Empty lines outside a quoted field are
+    skipped; a quoted line break becomes a line feed.
+    """
+    kw = {"chunk_rows": chunk_rows} if chunk_rows else {}
+    marked = line_states(lines.select("file_name", "line_no", "line", *line_ends(F.col("line"))), ["line"], **kw)
+    whole = ~F.col("inside") & ~F.col("stays_open") & (F.col("line") != "")
+    single = marked.where(whole).select("file_name", "line_no", F.col("line").alias("record"), "is_first")
+    return single.unionByName(joined_lines(marked.where(F.col("inside") | F.col("stays_open")), **kw))
 
 
 def parse_feed(lines: DataFrame, chunk_rows: int | None = None) -> DataFrame:

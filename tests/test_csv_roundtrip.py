@@ -8,10 +8,13 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crashframe.schemas import SRB_CLEAN_SCHEMA
-from crashframe.sources.csv_files import file_headers, read_cleaned_csv, read_csv_header, read_csv_headerless, write_csv
-from helpers import rows_of
+from crashframe.sources import csv_files
+from crashframe.sources.csv_files import csv_records, file_headers, read_cleaned_csv, read_csv_header, read_csv_headerless, write_csv
+from helpers import rows_of, sorted_rows
 
 # Made-up cleaned rows with the text a CSV round trip tends to damage.
 ROWS = [
@@ -56,7 +59,6 @@ def test_raw_readers(spark, scratch_dir):
     with_header = os.path.join(scratch_dir, "nyc.csv")
     with open(with_header, "w", encoding="utf-8") as fh:
         fh.write("CRASH DATE,CRASH TIME\n07/04/2021, 9:05\n,\"a,b\"\n")
-    from pyspark.sql.types import StringType, StructField, StructType
     schema = StructType([StructField("crash_date", StringType()), StructField("crash_time", StringType())])
     rows = read_csv_header(spark, with_header, schema=schema).collect()
     assert [tuple(r) for r in rows] == [("07/04/2021", " 9:05"), (None, "a,b")]
@@ -68,7 +70,6 @@ def test_raw_readers(spark, scratch_dir):
 
 
 def test_values_follow_their_own_header(spark, scratch_dir):
-    from pyspark.sql.types import StringType, StructField, StructType
     schema = StructType([StructField(c, StringType()) for c in ("crash_date", "on_street_name")])
     files = {"a b.csv": '\nCRASH DATE,ON STREET NAME\n1,"x,\n""y"""\n\n,""\n', "b.csv": "ON STREET NAME,EXTRA,CRASH DATE\nz,e,2\nshort\n",
              "c.csv": "", "d.csv": "CRASH DATE,ON STREET NAME\n"}
@@ -83,6 +84,33 @@ def test_values_follow_their_own_header(spark, scratch_dir):
         read_csv_header(spark, scratch_dir, schema=schema)
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_files_are_read_in_blocks(spark, scratch_dir, end):
+    """Records of several lines stay whole wherever a block ends, and a file's first record is its header."""
+    rows = [(str(k), f'a "{k}",\n\n5" pipe\n' * (k % 4), "z" * (k % 7) or None) for k in range(400)]
+    quoted = [",".join("" if v is None else '"' + v.replace('"', '""') + '"' for v in r).replace("\n", end) for r in rows]
+    for name, first in (("a.csv", "\ufeff"), ("b.csv", "")):
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(first + end.join(["A,B,C", *quoted]) + end)
+    schema = StructType([StructField(c, StringType()) for c in "abc"])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert csv_records(spark, scratch_dir).select(F.spark_partition_id()).distinct().count() > 2
+        with_header, headerless = rows_of(read_csv_header(spark, scratch_dir, schema=schema)), rows_of(read_csv_headerless(spark, scratch_dir, schema=schema))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert with_header == sorted_rows(rows * 2)
+    assert headerless == sorted_rows([*rows, ("A", "B", "C")] * 2)
+
+
+def test_saved_files_hold_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_A_FILE", 10)
+    path = os.path.join(scratch_dir, "out")
+    write_csv(spark.range(95).coalesce(1), path)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 10
+
+
 def test_header_search_reads_only_the_start_of_a_file(spark, scratch_dir):
     """A file damaged further on still gives its header, while reading it whole fails."""
     rng = random.Random(1)
