@@ -17,7 +17,7 @@ from crashframe.operators.latest import (
     FILE_COL,
     ROW_COL,
     delivery_order,
-    latest_per_key,
+    latest_value,
     upsert_latest,
     with_delivery_order,
 )
@@ -159,13 +159,13 @@ def current_crashes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     crashes whose current version has no date, and rows without an id, are
     left out. The exact counterpart of ``approx_distinct_crashes_by_month``.
     """
-    nyc = latest_per_key(
+    nyc = latest_value(
         clean_nyc(with_delivery_order(load_nyc_raw(spark, tables_dir)), columns=["collision_id", "crash_date", FILE_COL, ROW_COL]),
-        "collision_id", delivery_order(),
+        "collision_id", "crash_date",
     ).select(F.lit(NYC).alias("region"), "crash_date")
-    srb = latest_per_key(
+    srb = latest_value(
         clean_srb(with_delivery_order(load_srb_raw(spark, tables_dir)), columns=["id", "crash_date", FILE_COL, ROW_COL]),
-        "id", delivery_order(),
+        "id", "crash_date",
     ).select(F.lit(SRB).alias("region"), "crash_date")
     dated = nyc.unionByName(srb).where(F.col("crash_date").isNotNull())
     return dated.groupBy("region", month_start(F.col("crash_date")).alias("month_start")).agg(

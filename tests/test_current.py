@@ -9,7 +9,9 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
+from crashframe.operators.latest import latest_value, with_delivery_order
 from crashframe.plans.quality import current_crashes_by_month
+from helpers import physical_plan, rows_of
 
 
 def nyc_date(text):
@@ -52,3 +54,14 @@ def test_current_counts_match_fold(spark, data_root):
     tables_dir = os.path.join(data_root, "odd")
     got = {(r[0], r[1]): r[2] for r in current_crashes_by_month(spark, tables_dir).collect()}
     assert got == expected(tables_dir)
+
+
+def test_last_file_wins_without_sorting_rows(spark, scratch_dir):
+    """The later file counts though its rows stand further up; an emptied date stays empty."""
+    day = dt.date(2021, 3, 14)
+    files = {"a": [(9, None), (None, day), (1, day), (2, day), (2, None), (3, day)], "b": [(1, None), (3, day + dt.timedelta(1))], "c": []}
+    for name, rows in files.items():
+        spark.createDataFrame(rows, "id long, crash_date date").coalesce(1).write.parquet(os.path.join(scratch_dir, f"delivery={name}"))
+    got = latest_value(with_delivery_order(spark.read.parquet(scratch_dir)), "id", "crash_date")
+    assert rows_of(got) == rows_of(spark.createDataFrame([(9, None), (1, None), (2, None), (3, day + dt.timedelta(1))], got.schema))
+    assert "SortAggregate" not in physical_plan(got)
